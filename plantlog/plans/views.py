@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlog.operators import latest, samples
+from plantlog.operators import alarms, latest, lookups, monitoring, samples, validate
 from plantlog.schemas import AS_OF
 from plantlog.sources.tables import read_table
 
@@ -47,3 +47,90 @@ def latest_with_history(spark: SparkSession, db: str) -> DataFrame:
 
 def values_as_of(spark: SparkSession, db: str, at: datetime | str = datetime(2024, 1, 30, 12, 0, 0)) -> DataFrame:
     return latest.values_as_of(read_table(spark, db, "readings"), at)
+
+
+def recent_readings(spark: SparkSession, db: str) -> DataFrame:
+    """The ten newest live rows, as the collector reads them back after a run."""
+    return lookups.recent_readings(read_table(spark, db, "readings"), 10)
+
+
+def table_stats(spark: SparkSession, db: str) -> DataFrame:
+    return monitoring.table_stats(read_table(spark, db, "readings"))
+
+
+def daily_stats(spark: SparkSession, db: str) -> DataFrame:
+    return monitoring.daily_stats(read_table(spark, db, "readings"))
+
+
+def history_stats(spark: SparkSession, db: str) -> DataFrame:
+    return monitoring.history_stats(read_table(spark, db, "history"))
+
+
+def top_producers(spark: SparkSession, db: str, as_of: datetime | str = AS_OF) -> DataFrame:
+    return monitoring.top_producers(read_table(spark, db, "readings"), as_of)
+
+
+def catalogue_counts(spark: SparkSession, db: str) -> DataFrame:
+    return monitoring.catalogue_counts(read_table(spark, db, "nodes"))
+
+
+def monitored_without_data(spark: SparkSession, db: str, as_of: datetime | str = AS_OF) -> DataFrame:
+    return monitoring.monitored_without_data(read_table(spark, db, "nodes"), read_table(spark, db, "readings"), as_of)
+
+
+def failing_tags(spark: SparkSession, db: str) -> DataFrame:
+    return monitoring.failing_tags(read_table(spark, db, "raw_samples"))
+
+
+def maintenance_preview(spark: SparkSession, db: str, as_of: datetime | str = AS_OF) -> DataFrame:
+    return monitoring.maintenance_preview(read_table(spark, db, "readings"), as_of, 30, 7)
+
+
+def active_alarms(spark: SparkSession, db: str) -> DataFrame:
+    return alarms.active_alarms(read_table(spark, db, "alarms"), read_table(spark, db, "servers"))
+
+
+def active_alarm_counts(spark: SparkSession, db: str) -> DataFrame:
+    return alarms.active_alarm_counts(read_table(spark, db, "alarms"), read_table(spark, db, "servers"))
+
+
+def orphan_alarms(spark: SparkSession, db: str) -> DataFrame:
+    return alarms.orphan_alarms(read_table(spark, db, "alarms"), read_table(spark, db, "servers"))
+
+
+def readings_for_node(
+    spark: SparkSession,
+    db: str,
+    node_id: str = "ns=2;s=Utilities.Steam.Header01.Pressure",
+    start: datetime | str = datetime(2024, 1, 30),
+    end: datetime | str = datetime(2024, 1, 31),
+) -> DataFrame:
+    """One tag's readings over ``[start, end)``, newest first."""
+    rows = lookups.filter_readings(read_table(spark, db, "readings"), node_id=node_id, start=start, end=end)
+    return lookups.newest_first(rows)
+
+
+def readings_for_name(
+    spark: SparkSession,
+    db: str,
+    display_name: str = "Temperature",
+    quality: str = "Good",
+    start: datetime | str = datetime(2024, 1, 29),
+    end: datetime | str = datetime(2024, 1, 30),
+) -> DataFrame:
+    """Readings of one display name and quality over ``[start, end)``, newest first."""
+    rows = lookups.filter_readings(
+        read_table(spark, db, "readings"), display_name=display_name, quality=quality, start=start, end=end
+    )
+    return lookups.newest_first(rows)
+
+
+def invalid_readings(spark: SparkSession, db: str) -> DataFrame:
+    return validate.invalid_readings(read_table(spark, db, "readings"))
+
+
+def load_history(
+    spark: SparkSession, db: str, start: datetime | str = datetime(2023, 12, 1), end: datetime | str = datetime(2024, 1, 1)
+) -> DataFrame:
+    """Archived readings of ``[start, end)``, reading only the partitions the range needs."""
+    return lookups.load_history(read_table(spark, db, "history"), start, end)
