@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantlog.operators import alarms, latest, lookups, monitoring, samples, validate
 from plantlog.schemas import AS_OF
-from plantlog.sources.tables import read_table
+from plantlog.sources.tables import ensure_tables, read_table
 
 
 def current_good_values(spark: SparkSession, db: str) -> DataFrame:
@@ -134,3 +134,8 @@ def load_history(
 ) -> DataFrame:
     """Archived readings of ``[start, end)``, reading only the partitions the range needs."""
     return lookups.load_history(read_table(spark, db, "history"), start, end)
+
+
+def setup_tables(spark: SparkSession, db: str) -> DataFrame:
+    """Declare the five stored tables of ``db``, creating missing ones, with row counts."""
+    return ensure_tables(spark, db)

@@ -8,6 +8,7 @@ form reads as the full thirteen columns with the rest null.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,3 +51,32 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schemas.TABLES[name])
+
+
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    try:
+        spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+        return True
+    except AnalysisException:
+        return False
+
+
+def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create each missing stored table empty with its declared schema; report every table.
+
+    Existing tables are only read, never rewritten.  One row per table:
+    ``table_name``, ``column_count`` of the declared schema and ``row_count``.
+    """
+    counts = []
+    for name in schemas.STORED_TABLES:
+        if not table_exists(spark, root, name):
+            empty_table(spark, name).write.mode("errorifexists").parquet(table_path(root, name))
+        declared = schemas.TABLES[name]
+        frame = read_table(spark, root, name).select(*schemas.column_names(declared))
+        counts.append(frame.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(len(declared.fields)).alias("column_count"), "row_count"
+        ))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
