@@ -81,24 +81,32 @@ CASE
 END
 """
 
-NORMALIZED_SAMPLES_SQL = f"""
-SELECT seq, server_id, node_id, status_code,
-  coalesce(display_name, 'Unknown') AS display_name,
+def normalized_sql(source: str, timestamp: str = "collected_at") -> str:
+    """The stored form of the rows of ``source``, which has the landed-sample columns."""
+    return f"""
+SELECT *,
+  coalesce(display_name, 'Unknown') AS norm_display_name,
   {_DUCK_VALUE} AS value,
   CASE WHEN v_double IS NOT NULL OR v_long IS NOT NULL OR v_bool IS NOT NULL OR v_text IS NOT NULL
        THEN value_type ELSE 'Unknown' END AS data_type,
-  collected_at AS timestamp,
+  {timestamp} AS timestamp,
   {DUCK_STATUS_NAME.format(c="status_code")} AS quality,
-  server_timestamp,
   coalesce(status_code >= 0 AND status_code < 1073741824, false) AS good
 FROM (
   SELECT *,
     rtrim(replace(split_part(_a, 'e', 1), '.', ''), '0') AS _dg,
     TRY_CAST(split_part(_a, 'e', 2) AS INTEGER) + 1 AS _p
-  FROM (SELECT *, CAST(abs(v_double) AS VARCHAR) AS _a FROM raw_samples)
+  FROM (SELECT *, CAST(abs(v_double) AS VARCHAR) AS _a FROM {source})
 )
 """
 
+
+NORMALIZED_SAMPLES_SQL = f"""
+SELECT seq, server_id, node_id, status_code, norm_display_name AS display_name, value, data_type,
+  timestamp, quality, server_timestamp, good
+FROM ({normalized_sql("raw_samples")})
+"""
+
 QUALITY_GATE_SQL = """
 SELECT * FROM raw_samples
 WHERE coalesce(status_code >= 0 AND status_code < 1073741824, false)
