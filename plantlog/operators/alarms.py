@@ -75,3 +75,9 @@ ORPHAN_ALARMS_SQL = """
 SELECT a.* FROM alarms a
 WHERE a.server_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM servers s WHERE s.id = a.server_id)
 """
+
+ACTIVE_ALARMS_UNRANKED_SQL = """
+SELECT a.*, s.server_name, s.endpoint_url
+FROM alarms a JOIN servers s ON a.server_id = s.id
+WHERE a.active_state = true AND a.acknowledged = false
+"""
