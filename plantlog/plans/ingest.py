@@ -1,8 +1,8 @@
 """Batch ingest jobs: landed samples into live readings, with a quarantine.
 
 ``ingest_samples`` is the write path: it classifies every distinct sample
-once (materialised through a checkpoint, so the three outputs share one
-computation and survive lost executors), appends the stored ones to the
+once (staged as a table, so the outputs share one computation and survive
+lost executors), appends the stored ones to the
 live table partitioned by day, writes the rejects with their reason to a
 quarantine table and the run's counts beside them.
 """
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantlog.operators import ingest
 from plantlog.schemas import READINGS, column_names
-from plantlog.session import checkpoint_dir, new_run_dir
+from plantlog.session import new_run_dir
+from plantlog.sources.staging import stage
 from plantlog.sources.store import append_readings, read_readings
 from plantlog.sources.tables import read_table, table_path
 
@@ -48,7 +49,6 @@ def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str) -> Ingest
     nothing more, even samples without a time, whose keys never conflict.
     """
     spark = samples.sparkSession
-    checkpoint_dir(spark)
     root = out_root.rstrip("/")
     log = f"{root}/ingest_log.parquet"
     seen = _existing(spark, log, "seq BIGINT, reason STRING")
@@ -57,7 +57,7 @@ def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str) -> Ingest
     stored_here = _existing(spark, table_path(root, "readings"), READINGS)
     if stored_here is not None:
         readings = readings.unionByName(stored_here.select(*column_names(READINGS)))
-    outcomes = ingest.classify_samples(samples, readings).checkpoint(eager=True)
+    outcomes = stage(ingest.classify_samples(samples, readings), "ingest-outcomes")
     live = append_readings(ingest.stored_readings(outcomes), root)
     quarantine = f"{root}/quarantine.parquet"
     ingest.ingest_rejects(outcomes).write.mode("append").parquet(quarantine)

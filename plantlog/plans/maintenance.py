@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from plantlog.functions.timeutil import ntz
 from plantlog.operators import lifecycle
 from plantlog.schemas import AS_OF, HISTORY, READINGS, column_names
-from plantlog.session import checkpoint_dir, new_run_dir
+from plantlog.session import new_run_dir
+from plantlog.sources.staging import stage
 from plantlog.sources.store import append_readings, read_history, read_readings, write_history
 from plantlog.sources.tables import read_table
 
@@ -97,20 +98,19 @@ def daily_maintenance(spark: SparkSession, db: str) -> DataFrame:
 def dedupe_in_place(spark: SparkSession, root: str) -> int:
     """Remove archive copies under ``root``, rewriting only the days that hold copies.
 
-    The rows of those days are materialised through a checkpoint before the
-    dynamic partition overwrite replaces exactly those day folders.
+    The rows of those days are staged before the dynamic partition overwrite
+    replaces exactly those day folders.  The days with copies are at most
+    the days of the archive, a few hundred per year, so they are broadcast.
     Returns the number of copies removed.
     """
-    checkpoint_dir(spark)
     history = read_history(spark, root)
-    copies = lifecycle.history_copies(history).checkpoint(eager=True)
+    copies = stage(lifecycle.history_copies(history), "history-copies")
     removed = copies.count()
     if removed:
         days = copies.select("archive_date").distinct()
-        kept = (
-            history.join(F.broadcast(days), "archive_date", "left_semi")
-            .join(copies.select("id"), "id", "left_anti")
-            .checkpoint(eager=True)
+        kept = stage(
+            history.join(F.broadcast(days), "archive_date", "left_semi").join(copies.select("id"), "id", "left_anti"),
+            "history-kept",
         )
         write_history(kept, root, mode="overwrite")
     return removed
