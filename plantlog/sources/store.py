@@ -5,7 +5,10 @@ Live readings are partitioned by ``reading_date`` (the date of
 ``archive_year`` and ``archive_date``, so the maintenance cutoffs and
 time-range reads touch whole folders.  Within a file, rows are sorted by
 node and time, which keeps row-group statistics tight for the node-and-time
-lookups.  No write shuffles: each task writes its own rows.
+lookups.  Live appends write each task's rows as they are.  The archive is
+cold and read by range, so its writes are range-partitioned by day, node
+and time first: a day spreads over several tasks however large it is, and
+each day ends up in a few sorted files rather than one file per task.
 """
 
 from __future__ import annotations
@@ -47,6 +50,7 @@ def write_history(history: DataFrame, root: str, mode: str = "append") -> str:
     path = table_path(root, "history")
     writer = (
         with_archive_year(history)
+        .repartitionByRange("archive_year", "archive_date", "node_id", "timestamp")
         .sortWithinPartitions("archive_year", "archive_date", "node_id", "timestamp")
         .write.mode(mode)
         .partitionBy("archive_year", "archive_date")
