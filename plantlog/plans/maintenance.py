@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlog.functions.timeutil import ntz
@@ -34,10 +34,10 @@ def _live(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_counted(moved: DataFrame, root: str) -> int:
-    """Append archived rows to history, counting them in the same pass."""
-    seen = Observation("moved")
-    write_history(moved.observe(seen, F.count(F.lit(1)).alias("rows")), root)
-    return seen.get["rows"]
+    """Count the archived rows (a scan of the time column only), then append them to history."""
+    rows = moved.count()
+    write_history(moved, root)
+    return rows
 
 
 def purge_job(readings: DataFrame, root: str, as_of: datetime = AS_OF, days_to_keep: int = 30) -> int:
