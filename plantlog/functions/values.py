@@ -6,17 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def double_text(v: Column) -> Column:
-    """The shortest decimal that reads back as the same double, in plain notation.
-
-    Spark's cast gives the shortest digits but switches to ``1.5E10`` style
-    outside [1e-3, 1e7).  The digits are shifted around the decimal point
-    instead; a trailing ``.0`` is dropped, negative zero reads ``0`` and NaN
-    ``NaN``.
-    """
-    text = F.abs(v).cast("string")
-    mantissa = F.substring_index(text, "E", 1)
-    exponent = F.substring_index(text, "E", -1).cast("int")
+def _plain(text: Column) -> Column:
+    """Plain notation of a positive number written as ``d.dddE±x``, ``d.ddde±x`` or plainly."""
+    upper = F.upper(text)
+    mantissa = F.substring_index(upper, "E", 1)
+    exponent = F.substring_index(upper, "E", -1).cast("int")
     digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"0+$", "")
     n = F.length(digits)
     point = exponent + 1
@@ -25,8 +19,57 @@ def double_text(v: Column) -> Column:
         .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
         .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
     )
-    plain = F.regexp_replace(text, r"\.0$", "")
-    magnitude = F.when(F.instr(text, "E") > 0, scientific).otherwise(plain)
+    plain = F.regexp_replace(F.regexp_replace(upper, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.when(F.instr(upper, "E") > 0, scientific).otherwise(plain)
+
+
+# Java's Double.toString (before Java 19) writes the exact integer for doubles from 2^53 to 2^63, and
+# can write one digit too many from 2^63 up and for subnormals; there the shortest digits are searched for.
+_EXACT_INTEGERS = (9007199254740992.0, 9223372036854775808.0)
+_SMALLEST_NORMAL = 2.2250738585072014e-308
+
+
+def _shortest_integer(a: Column) -> Column:
+    """Shortest decimal of an integral double in the exact-integer range.
+
+    The exact value is rounded to 1, 2, ... significant digits; the first
+    rounding that reads back as the same double wins (the exact value
+    always does).
+    """
+    exact = a.cast("bigint").cast("decimal(20,0)")
+    width = F.length(exact.cast("string"))
+
+    def rounded(p: Column) -> Column:
+        step = F.pow(F.lit(10), width - p).cast("decimal(20,0)")
+        return (F.floor((exact + step / 2) / step) * step).cast("decimal(20,0)")
+
+    candidates = F.transform(F.sequence(F.lit(1), width), rounded)
+    return F.element_at(F.filter(candidates, lambda x: x.cast("double") == a), 1).cast("string")
+
+
+def _shortest_formatted(a: Column) -> Column:
+    """Shortest decimal of a double, trying 1 to 17 significant digits until one reads back."""
+    candidates = F.transform(
+        F.sequence(F.lit(0), F.lit(16)),
+        lambda p: F.call_function("format_string", F.concat(F.lit("%."), p.cast("string"), F.lit("e")), a),
+    )
+    return F.coalesce(F.element_at(F.filter(candidates, lambda x: x.try_cast("double") == a), 1), a.cast("string"))
+
+
+def double_text(v: Column) -> Column:
+    """The shortest decimal that reads back as the same double, in plain notation.
+
+    Spark's cast gives the shortest digits except in the ranges above, but
+    switches to ``1.5E10`` style outside [1e-3, 1e7).  The digits are
+    shifted around the decimal point instead; a trailing ``.0`` is dropped,
+    negative zero reads ``0`` and NaN ``NaN``.
+    """
+    a = F.abs(v)
+    magnitude = (
+        F.when((a >= _EXACT_INTEGERS[0]) & (a < _EXACT_INTEGERS[1]), _shortest_integer(a))
+        .when((a < _SMALLEST_NORMAL) | (a >= _EXACT_INTEGERS[1]), _plain(_shortest_formatted(a)))
+        .otherwise(_plain(a.cast("string")))
+    )
     sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
     return (
         F.when(F.isnan(v), F.lit("NaN"))
