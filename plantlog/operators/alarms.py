@@ -1,9 +1,7 @@
 """The alarm log: active alarms with server details, per-server counts, orphans.
 
 Alarms join the server registry on ``server_id = servers.id``.  The registry
-is a small dimension; the join is left to the optimizer, which broadcasts it
-when its measured size is under the broadcast threshold and shuffles
-otherwise.
+is broadcast once its size is proven small, and shuffled otherwise.
 """
 
 from __future__ import annotations
@@ -11,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlog.functions.joins import lookup_join
 from plantlog.functions.ordering import global_rank
 from plantlog.schemas import ALARMS, column_names
 
@@ -24,8 +23,8 @@ def open_alarms(alarms: DataFrame) -> DataFrame:
 
 def with_server(alarms: DataFrame, servers: DataFrame) -> DataFrame:
     """Alarms whose server is registered, with its name and endpoint; inactive servers count."""
-    registry = servers.select(F.col("id").alias("_sid"), "server_name", "endpoint_url")
-    return alarms.join(registry, alarms["server_id"] == registry["_sid"], "inner").drop("_sid")
+    registry = servers.select(F.col("id").alias("server_id"), "server_name", "endpoint_url")
+    return lookup_join(alarms, registry, ["server_id"], "inner")
 
 
 def active_alarms_unranked(alarms: DataFrame, servers: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def active_alarm_counts(alarms: DataFrame, servers: DataFrame) -> DataFrame:
 def orphan_alarms(alarms: DataFrame, servers: DataFrame) -> DataFrame:
     """Alarms naming a server that is not registered; a null server is allowed."""
     registry = servers.select(F.col("id").alias("server_id"))
-    return alarms.filter(F.col("server_id").isNotNull()).join(registry, "server_id", "left_anti")
+    return lookup_join(alarms.filter(F.col("server_id").isNotNull()), registry, ["server_id"], "left_anti")
 
 
 ACTIVE_ALARMS_SQL = """

@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlog.functions.joins import lookup_join
 from plantlog.functions.timeutil import ntz
 from plantlog.operators.keys import first_arrival_wins, max_id
 from plantlog.operators.validate import reject_reason
@@ -78,7 +79,7 @@ def update_nodes(nodes: DataFrame, changes: DataFrame, as_of: datetime | str) ->
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("change_seq"))).alias(f"_new_{c}") for c in EDITABLE],
         F.lit(True).alias("_matched"),
     )
-    joined = nodes.join(merged, ["server_id", "node_id"], "left")
+    joined = lookup_join(nodes, merged, ["server_id", "node_id"], "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     updated = joined.select(
         *[
@@ -110,7 +111,7 @@ def load_alarms(events: DataFrame, servers: DataFrame, log: DataFrame | None = N
     admitted again, so loading the same events twice admits each id once.
     """
     registry = servers.select(F.col("id").alias("server_id")).withColumn("_known", F.lit(True))
-    flagged = events.join(registry, "server_id", "left")
+    flagged = lookup_join(events, registry, ["server_id"], "left")
     orphan = F.col("server_id").isNotNull() & F.col("_known").isNull()
     invalid = reject_reason([], [("source_node", 200), ("alarm_type", 100), ("condition_name", 200)]).isNotNull()
     tagged = flagged.withColumn(
