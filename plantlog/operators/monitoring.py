@@ -185,3 +185,48 @@ SELECT
   count(*) FILTER (WHERE timestamp IS NULL OR timestamp >= TIMESTAMP '2024-01-24 00:00:00') + 1 AS to_keep
 FROM readings
 """
+
+
+def stale_tags(nodes: DataFrame, readings: DataFrame, as_of: datetime | str, periods: int = 3) -> DataFrame:
+    """Monitored catalogue Variables that have gone silent.
+
+    A tag is stale when its newest reading at or before ``as_of`` is older
+    than ``periods`` sampling intervals (milliseconds; 1000 when unset), or
+    when it has no reading at all.  Readings carry no server, so a reading
+    of the node id from any server counts.  The newest time per node is a
+    partial aggregate, so a hot tag costs one row per task.
+    """
+    at = ntz(as_of)
+    last = (
+        readings.filter(F.col("timestamp") <= at)
+        .groupBy("node_id")
+        .agg(F.max("timestamp").alias("last_reading"))
+    )
+    tags = nodes.filter((F.col("is_monitored") == F.lit(True)) & (F.col("node_class") == "Variable"))
+    interval_ms = F.coalesce(F.col("sampling_interval"), F.lit(1000)).cast("bigint")
+    silent_ms = F.timestamp_diff("MICROSECOND", F.col("last_reading"), at) / 1000
+    joined = tags.join(last, "node_id", "left")
+    return joined.filter(F.col("last_reading").isNull() | (silent_ms > interval_ms * periods)).select(
+        "id",
+        "server_id",
+        "node_id",
+        "display_name",
+        "sampling_interval",
+        "last_reading",
+        F.floor(silent_ms / 1000).cast("bigint").alias("silent_seconds"),
+    )
+
+
+STALE_TAGS_SQL = """
+WITH last AS (
+  SELECT node_id, max(timestamp) AS last_reading FROM readings
+  WHERE timestamp <= TIMESTAMP '2024-01-31 00:00:00' GROUP BY node_id
+)
+SELECT n.id, n.server_id, n.node_id, n.display_name, n.sampling_interval, l.last_reading,
+  CAST(floor(date_diff('microsecond', l.last_reading, TIMESTAMP '2024-01-31 00:00:00') / 1000000.0) AS BIGINT) AS silent_seconds
+FROM nodes n LEFT JOIN last l ON l.node_id = n.node_id
+WHERE n.is_monitored = true AND n.node_class = 'Variable'
+  AND (l.last_reading IS NULL
+       OR date_diff('microsecond', l.last_reading, TIMESTAMP '2024-01-31 00:00:00') / 1000.0
+          > coalesce(n.sampling_interval, 1000) * 3)
+"""

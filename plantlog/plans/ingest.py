@@ -88,3 +88,8 @@ def ingest_counts(spark: SparkSession, db: str) -> DataFrame:
 
 def ingest_counts_by_server(spark: SparkSession, db: str) -> DataFrame:
     return ingest.ingest_counts_by_server(_outcomes(spark, db))
+
+
+def reject_summary(spark: SparkSession, db: str) -> DataFrame:
+    """What an ingest of the landed samples would refuse, per server, reason and day."""
+    return ingest.reject_summary(_outcomes(spark, db))

@@ -139,3 +139,8 @@ def load_history(
 def setup_tables(spark: SparkSession, db: str) -> DataFrame:
     """Declare the five stored tables of ``db``, creating missing ones, with row counts."""
     return ensure_tables(spark, db)
+
+
+def stale_tags(spark: SparkSession, db: str, as_of: datetime | str = AS_OF) -> DataFrame:
+    """Monitored Variables silent for more than three sampling intervals at ``as_of``."""
+    return monitoring.stale_tags(read_table(spark, db, "nodes"), read_table(spark, db, "readings"), as_of)

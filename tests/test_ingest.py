@@ -18,6 +18,7 @@ from plantlog.sources.store import read_readings
         (ingest.ingest_counts, ops.INGEST_COUNTS_SQL),
         (ingest.ingest_counts_by_server, ops.INGEST_COUNTS_BY_SERVER_SQL),
         (ingest.ingest_samples, ops.INGEST_SAMPLES_SQL),
+        (ingest.reject_summary, ops.REJECT_SUMMARY_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

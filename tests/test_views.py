@@ -21,6 +21,7 @@ CASES = [
     (views.readings_for_name, lookups.READINGS_FOR_NAME_SQL),
     (views.invalid_readings, validate.INVALID_READINGS_SQL),
     (views.load_history, lookups.LOAD_HISTORY_SQL),
+    (views.stale_tags, monitoring.STALE_TAGS_SQL),
 ]
 
 
