@@ -214,3 +214,13 @@ REQUIRED: dict[str, list[str]] = {
 
 def column_names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]
+
+
+# Column defaults of the stored tables; "as_of" stands for the run instant.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "readings": {"timestamp": "as_of"},
+    "servers": {"last_connected": "as_of", "is_active": True, "connection_status": "Unknown"},
+    "nodes": {"is_monitored": False, "sampling_interval": 1000, "created_at": "as_of", "updated_at": "as_of"},
+    "alarms": {"acknowledged": False, "receive_time": "as_of", "retain": False},
+    "history": {},
+}

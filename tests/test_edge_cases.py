@@ -99,3 +99,16 @@ def test_alarm_ranking_and_orphans(spark):
     assert [r.id for r in alarms.orphan_alarms(events, servers).collect()] == [9]
     counts = {r.server_id: (r.alarm_count, r.top_severity) for r in alarms.active_alarm_counts(events, servers).collect()}
     assert counts == {1: (3, 500), 2: (1, 900)}
+
+
+def test_defaults_fill_omitted_columns_only(spark):
+    from plantlog.operators.defaults import apply_defaults
+
+    omitted = spark.createDataFrame([(1, 1)], "id BIGINT, server_id BIGINT")
+    given_null = spark.createDataFrame([(2, 1, None)], "id BIGINT, server_id BIGINT, acknowledged BOOLEAN")
+    a = apply_defaults(omitted, "alarms", AS_OF).first()
+    b = apply_defaults(given_null, "alarms", AS_OF).first()
+    assert (a.acknowledged, a.retain, a.receive_time) == (False, False, AS_OF)
+    assert b.acknowledged is None and b.retain is False
+    servers = apply_defaults(spark.createDataFrame([("S", "opc.tcp://s.example:4840")], "server_name STRING, endpoint_url STRING"), "servers", AS_OF).first()
+    assert (servers.is_active, servers.connection_status, servers.last_connected) == (True, "Unknown", AS_OF)
