@@ -10,9 +10,11 @@ quarantine table and the run's counts beside them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantlog.operators import ingest
 from plantlog.schemas import READINGS, column_names
@@ -40,11 +42,33 @@ def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
+def batch_days(samples: DataFrame) -> list[date]:
+    """The calendar days a batch of samples was collected on (a few per batch, never per row)."""
+    day = F.to_date("collected_at")
+    return sorted(r[0] for r in samples.select(day.alias("d")).filter(F.col("d").isNotNull()).distinct().collect())
+
+
+def on_days(readings: DataFrame, days: list[date]) -> DataFrame:
+    """Stored readings of the given days only: the only ones a batch's keys can collide with.
+
+    On a table partitioned by ``reading_date`` this prunes to those folders;
+    otherwise the time range is pushed into the scan.
+    """
+    if not days:
+        return readings.filter(F.lit(False))
+    ts = F.col("timestamp")
+    kept = readings.filter((ts >= F.lit(days[0]).cast("timestamp_ntz")) & (ts < F.date_add(F.lit(days[-1]), 1).cast("timestamp_ntz")))
+    if "reading_date" in readings.columns:
+        kept = kept.filter(F.col("reading_date").isin(days))
+    return kept.filter(F.to_date(ts).isin(days))
+
+
 def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str) -> IngestRun:
     """Classify, append the stored samples under ``out_root`` and quarantine the rest.
 
     ``readings`` are the stored rows keys are checked against, together with
-    any live rows already under ``out_root``.  The store keeps a log of every
+    any live rows already under ``out_root``; only the days the batch was
+    collected on are read.  The store keeps a log of every
     ``seq`` it has classified; samples in it are skipped, so a rerun stores
     nothing more, even samples without a time, whose keys never conflict.
     """
@@ -54,9 +78,11 @@ def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str) -> Ingest
     seen = _existing(spark, log, "seq BIGINT, reason STRING")
     if seen is not None:
         samples = samples.join(seen.select("seq"), "seq", "left_anti")
+    days = batch_days(samples)
+    readings = on_days(readings, days)
     stored_here = _existing(spark, table_path(root, "readings"), READINGS)
     if stored_here is not None:
-        readings = readings.unionByName(stored_here.select(*column_names(READINGS)))
+        readings = readings.unionByName(on_days(stored_here, days).select(*column_names(READINGS)))
     outcomes = stage(ingest.classify_samples(samples, readings), "ingest-outcomes")
     live = append_readings(ingest.stored_readings(outcomes), root)
     quarantine = f"{root}/quarantine.parquet"

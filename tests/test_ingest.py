@@ -95,3 +95,17 @@ def test_partitioned_by_reading_date(spark, scratch):
     assert back.filter(F.col("reading_date") != F.to_date("timestamp")).count() == 0
     plan = back.filter(F.col("reading_date") == "2024-01-30")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(reading_date" in plan
+
+
+def test_key_check_reads_only_the_batch_days(spark, scratch):
+    db = sf_dir("sf0.001")
+    samples = spark.read.schema(schemas.RAW_SAMPLES).parquet(f"{db}/raw_samples.parquet")
+    readings = spark.read.schema(schemas.READINGS).parquet(f"{db}/readings.parquet")
+    ingest.run_ingest(samples.filter(F.to_date("collected_at") == "2024-01-29"), readings, scratch)
+    stored = read_readings(spark, scratch)
+    days = ingest.batch_days(samples.filter(F.to_date("collected_at") == "2024-01-30"))
+    pruned = ingest.on_days(stored, days)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(reading_date" in plan
+    assert "= 2024-01-30)]" in plan
+    assert pruned.count() == 0 and stored.count() > 0
