@@ -68,7 +68,8 @@ def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str) -> Ingest
 
     ``readings`` are the stored rows keys are checked against, together with
     any live rows already under ``out_root``; only the days the batch was
-    collected on are read.  The store keeps a log of every
+    collected on are read, and only the log entries within the batch's
+    ``seq`` range.  The store keeps a log of every
     ``seq`` it has classified; samples in it are skipped, so a rerun stores
     nothing more, even samples without a time, whose keys never conflict.
     """
@@ -77,7 +78,10 @@ def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str) -> Ingest
     log = f"{root}/ingest_log.parquet"
     seen = _existing(spark, log, "seq BIGINT, reason STRING")
     if seen is not None:
-        samples = samples.join(seen.select("seq"), "seq", "left_anti")
+        low, high = samples.agg(F.min("seq"), F.max("seq")).first()
+        if low is not None:
+            repeated = seen.filter(F.col("seq").between(low, high)).select("seq")
+            samples = samples.join(repeated, "seq", "left_anti")
     days = batch_days(samples)
     readings = on_days(readings, days)
     stored_here = _existing(spark, table_path(root, "readings"), READINGS)
