@@ -13,7 +13,7 @@ over what has landed (``availableNow``) or an interval such as
 * Latest values are a streaming aggregate whose state holds one row per
   tag; every trigger publishes the whole latest-value table.
 * Active alarms are appended once per alarm id, checked against the ids
-  already published.
+  already published within the batch's id range.
 """
 
 from __future__ import annotations
@@ -96,8 +96,11 @@ def active_alarms_stream(alarms: DataFrame, servers: DataFrame, root: str, check
 
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = active_alarms_unranked(batch, servers).dropDuplicates(["id"])
+        low, high = batch.agg(F.min("id"), F.max("id")).first()
+        if low is None:
+            return
         try:
-            published = spark.read.parquet(target).select("id")
+            published = spark.read.parquet(target).select("id").filter(F.col("id").between(low, high))
             published.schema
             rows = rows.join(published, "id", "left_anti")
         except AnalysisException:
