@@ -72,3 +72,20 @@ def test_ids_follow_seq_above_stored(spark):
     batch = spark.createDataFrame([(100,), (103,), (101,)], "seq BIGINT")
     out = sorted(batch.select("seq", keys.ids_after(stored, F.col("seq"), batch, "seq").alias("id")).collect())
     assert [r.id for r in out] == [10, 11, 13]
+
+
+def test_global_rank_matches_a_sort(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from plantlog.functions.ordering import global_rank
+
+    rng = random.Random(5)
+    rows = [(i, rng.choice([None, 1, 2, 3, 5, 8]), rng.random()) for i in range(5000)]
+    df = spark.createDataFrame(rows, "id BIGINT, k INT, x DOUBLE").repartition(13)
+    ranked = global_rank(df, [F.desc_nulls_first("k"), F.asc("x"), F.desc("id")]).collect()
+    got = [r.id for r in sorted(ranked, key=lambda r: r["rank"])]
+    want = [r[0] for r in sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[2], -r[0]))]
+    assert got == want
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
