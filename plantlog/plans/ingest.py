@@ -20,7 +20,7 @@ from plantlog.operators import ingest
 from plantlog.schemas import READINGS, column_names
 from plantlog.session import new_run_dir
 from plantlog.sources.staging import stage
-from plantlog.sources.store import append_readings, read_readings
+from plantlog.sources.store import append_readings, read_readings, write_batch
 from plantlog.sources.tables import read_table, table_path
 
 
@@ -63,20 +63,27 @@ def on_days(readings: DataFrame, days: list[date]) -> DataFrame:
     return kept.filter(F.to_date(ts).isin(days))
 
 
-def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str) -> IngestRun:
+def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str, batch: str | None = None) -> IngestRun:
     """Classify, append the stored samples under ``out_root`` and quarantine the rest.
 
     ``readings`` are the stored rows keys are checked against, together with
     any live rows already under ``out_root``; only the days the batch was
     collected on are read, and only the log entries within the batch's
-    ``seq`` range.  The store keeps a log of every
-    ``seq`` it has classified; samples in it are skipped, so a rerun stores
-    nothing more, even samples without a time, whose keys never conflict.
+    ``seq`` range.  The store keeps a log of every ``seq`` it has
+    classified; samples in it are skipped, so a rerun stores nothing more,
+    even samples without a time, whose keys never conflict.
+
+    With ``batch`` (a micro-batch id) every output is written under
+    ``ingest_batch=<batch>`` and replaces an earlier attempt of the same
+    batch, whose rows are also left out of the key and log checks: a batch
+    replayed after a failure between its writes ends as if it ran once.
     """
     spark = samples.sparkSession
     root = out_root.rstrip("/")
     log = f"{root}/ingest_log.parquet"
     seen = _existing(spark, log, "seq BIGINT, reason STRING")
+    if seen is not None and batch is not None and "ingest_batch" in seen.columns:
+        seen = seen.filter(F.col("ingest_batch") != batch)
     if seen is not None:
         low, high = samples.agg(F.min("seq"), F.max("seq")).first()
         if low is not None:
@@ -85,15 +92,24 @@ def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str) -> Ingest
     days = batch_days(samples)
     readings = on_days(readings, days)
     stored_here = _existing(spark, table_path(root, "readings"), READINGS)
+    if stored_here is not None and batch is not None and "ingest_batch" in stored_here.columns:
+        stored_here = stored_here.filter(F.col("ingest_batch") != batch)
     if stored_here is not None:
         readings = readings.unionByName(on_days(stored_here, days).select(*column_names(READINGS)))
     outcomes = stage(ingest.classify_samples(samples, readings), "ingest-outcomes")
-    live = append_readings(ingest.stored_readings(outcomes), root)
+    live = append_readings(ingest.stored_readings(outcomes), root, batch)
     quarantine = f"{root}/quarantine.parquet"
-    ingest.ingest_rejects(outcomes).write.mode("append").parquet(quarantine)
     counts = f"{root}/ingest_counts.parquet"
-    ingest.ingest_counts(outcomes).write.mode("append").parquet(counts)
-    outcomes.select("seq", "reason").write.mode("append").parquet(log)
+    outputs = [
+        (ingest.ingest_rejects(outcomes), quarantine),
+        (ingest.ingest_counts(outcomes), counts),
+        (outcomes.select("seq", "reason"), log),
+    ]
+    for frame, path in outputs:
+        if batch is None:
+            frame.write.mode("append").parquet(path)
+        else:
+            write_batch(frame, path, batch)
     return IngestRun(root, live, quarantine, counts, log)
 
 

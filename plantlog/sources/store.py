@@ -23,17 +23,31 @@ def with_reading_date(readings: DataFrame) -> DataFrame:
     return conform(readings, "readings").withColumn("reading_date", F.to_date("timestamp"))
 
 
-def append_readings(readings: DataFrame, root: str) -> str:
-    """Append rows to the live table of the database at ``root``; no key is checked."""
+def append_readings(readings: DataFrame, root: str, batch: str | None = None) -> str:
+    """Append rows to the live table of the database at ``root``; no key is checked.
+
+    With ``batch`` the rows go to partitions tagged ``ingest_batch=<batch>``
+    under each day, replacing whatever an earlier attempt of that batch
+    wrote there, so writing a batch again leaves the table as one write would.
+    """
     path = table_path(root, "readings")
+    rows = with_reading_date(readings).sortWithinPartitions("reading_date", "node_id", "timestamp")
+    if batch is None:
+        rows.write.mode("append").partitionBy("reading_date").parquet(path)
+    else:
+        write_batch(rows, path, batch, ["reading_date"])
+    return path
+
+
+def write_batch(rows: DataFrame, path: str, batch: str, partitions: list[str] | None = None) -> None:
+    """Write one batch's rows under ``ingest_batch=<batch>``, replacing an earlier attempt's."""
     (
-        with_reading_date(readings)
-        .sortWithinPartitions("reading_date", "node_id", "timestamp")
-        .write.mode("append")
-        .partitionBy("reading_date")
+        rows.withColumn("ingest_batch", F.lit(batch))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*(partitions or []), "ingest_batch")
         .parquet(path)
     )
-    return path
 
 
 def with_archive_year(history: DataFrame) -> DataFrame:

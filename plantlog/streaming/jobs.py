@@ -9,7 +9,8 @@ over what has landed (``availableNow``) or an interval such as
 * The collector runs the batch ingest on every micro-batch.  It keeps no
   Spark state: the live table itself refuses duplicate keys and the ingest
   log skips re-delivered ``seq`` values, so no sample is dropped for being
-  late and none is stored twice.
+  late and none is stored twice.  Each micro-batch writes under its own
+  ``ingest_batch`` partitions and a replayed batch replaces them.
 * Latest values are a streaming aggregate whose state holds one row per
   tag; every trigger publishes the whole latest-value table.
 * Active alarms are appended once per alarm id, checked against the ids
@@ -68,7 +69,7 @@ def collect_stream(samples: DataFrame, readings: DataFrame, root: str, checkpoin
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        run_ingest(batch, readings, root)
+        run_ingest(batch, readings, root, batch=str(batch_id))
 
     return StreamRun(_start(samples.writeStream.foreachBatch(each), checkpoint, trigger), root)
 
@@ -112,5 +113,5 @@ def active_alarms_stream(alarms: DataFrame, servers: DataFrame, root: str, check
 
 def summed_counts(spark: SparkSession, root: str) -> DataFrame:
     """The collector's running counts: the per-batch counts summed."""
-    counts = spark.read.parquet(f"{root.rstrip('/')}/ingest_counts.parquet")
+    counts = spark.read.parquet(f"{root.rstrip('/')}/ingest_counts.parquet").drop("ingest_batch")
     return counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts.columns])
