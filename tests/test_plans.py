@@ -89,3 +89,11 @@ def test_global_rank_matches_a_sort(spark):
     want = [r[0] for r in sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[2], -r[0]))]
     assert got == want
     assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
+
+
+def test_rank_limits_cut_rows_before_the_shuffle(spark):
+    browse = _plan(discovery.browse_variables(spark, sf_dir("sf0.001")))
+    assert browse.count("WindowGroupLimit") == 6
+    for limit in (", 5, Partial", ", 10, Partial", ", 15, Partial"):
+        assert limit in browse
+    assert ", 50, Partial" in _plan(discovery.discover_nodes(spark, sf_dir("sf0.001")))
