@@ -97,3 +97,11 @@ def test_rank_limits_cut_rows_before_the_shuffle(spark):
     for limit in (", 5, Partial", ", 10, Partial", ", 15, Partial"):
         assert limit in browse
     assert ", 50, Partial" in _plan(discovery.discover_nodes(spark, sf_dir("sf0.001")))
+
+
+def test_command_line_lists_every_job(capsys):
+    from plantlog.__main__ import JOBS, main
+
+    assert main(["--list"]) == 0
+    assert capsys.readouterr().out.split() == sorted(JOBS)
+    assert len(JOBS) == 51
