@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import types as T
 
-# The reference instant the monitoring and maintenance jobs run at by default.
+# The standard run instant the monitoring and maintenance jobs use by default.
 AS_OF = datetime(2024, 1, 31, 0, 0, 0)
 
 # The standard Objects folder every address-space walk starts from.
