@@ -35,6 +35,7 @@ JOBS = {
     "catalogue_counts": views.catalogue_counts,
     "monitored_without_data": views.monitored_without_data,
     "stale_tags": views.stale_tags,
+    "quality_by_hour": views.quality_by_hour,
     "failing_tags": views.failing_tags,
     "maintenance_preview": views.maintenance_preview,
     "invalid_readings": views.invalid_readings,

@@ -230,3 +230,38 @@ WHERE n.is_monitored = true AND n.node_class = 'Variable'
        OR date_diff('microsecond', l.last_reading, TIMESTAMP '2024-01-31 00:00:00') / 1000.0
           > coalesce(n.sampling_interval, 1000) * 3)
 """
+
+
+def quality_by_hour(samples: DataFrame) -> DataFrame:
+    """Per (server, tag, hour of collection): samples, Good, Uncertain and Bad ones, and the Good share.
+
+    Repeated deliveries of one ``seq`` count once; a null time or node id
+    forms its own group.  The share is Good samples over all samples.
+    """
+    once = samples.select("seq", "server_id", "node_id", "status_code", "collected_at").dropDuplicates(["seq"])
+    counts = once.groupBy("server_id", "node_id", F.date_trunc("hour", "collected_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count_if(is_good("status_code")).alias("good"),
+        F.count_if(is_uncertain("status_code")).alias("uncertain"),
+    )
+    return counts.select(
+        "server_id",
+        "node_id",
+        F.col("hour").cast("timestamp_ntz").alias("hour"),
+        "samples",
+        "good",
+        "uncertain",
+        (F.col("samples") - F.col("good") - F.col("uncertain")).alias("bad"),
+        (F.col("good") / F.col("samples")).alias("good_share"),
+    )
+
+
+QUALITY_BY_HOUR_SQL = """
+SELECT server_id, node_id, date_trunc('hour', collected_at) AS hour, count(*) AS samples,
+  count(*) FILTER (WHERE coalesce(status_code >= 0 AND status_code < 1073741824, false)) AS good,
+  count(*) FILTER (WHERE coalesce(status_code >= 1073741824 AND status_code < 2147483648, false)) AS uncertain,
+  count(*) - count(*) FILTER (WHERE coalesce(status_code >= 0 AND status_code < 2147483648, false)) AS bad,
+  count(*) FILTER (WHERE coalesce(status_code >= 0 AND status_code < 1073741824, false)) / count(*) AS good_share
+FROM (SELECT DISTINCT seq, server_id, node_id, status_code, collected_at FROM raw_samples)
+GROUP BY ALL
+"""

@@ -144,3 +144,8 @@ def setup_tables(spark: SparkSession, db: str) -> DataFrame:
 def stale_tags(spark: SparkSession, db: str, as_of: datetime | str = AS_OF) -> DataFrame:
     """Monitored Variables silent for more than three sampling intervals at ``as_of``."""
     return monitoring.stale_tags(read_table(spark, db, "nodes"), read_table(spark, db, "readings"), as_of)
+
+
+def quality_by_hour(spark: SparkSession, db: str) -> DataFrame:
+    """Per server, tag and hour, how many landed samples passed the quality gate."""
+    return monitoring.quality_by_hour(read_table(spark, db, "raw_samples"))

@@ -104,4 +104,4 @@ def test_command_line_lists_every_job(capsys):
 
     assert main(["--list"]) == 0
     assert capsys.readouterr().out.split() == sorted(JOBS)
-    assert len(JOBS) == 51
+    assert len(JOBS) == 52

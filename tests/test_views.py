@@ -22,6 +22,7 @@ CASES = [
     (views.invalid_readings, validate.INVALID_READINGS_SQL),
     (views.load_history, lookups.LOAD_HISTORY_SQL),
     (views.stale_tags, monitoring.STALE_TAGS_SQL),
+    (views.quality_by_hour, monitoring.QUALITY_BY_HOUR_SQL),
 ]
 
 
