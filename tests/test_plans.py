@@ -105,3 +105,23 @@ def test_command_line_lists_every_job(capsys):
     assert main(["--list"]) == 0
     assert capsys.readouterr().out.split() == sorted(JOBS)
     assert len(JOBS) == 52
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from conftest import assert_matches_sql
+
+    from plantlog.operators import lifecycle, monitoring
+
+    db = sf_dir("odd")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_matches_sql(views.quality_by_hour(spark, db), monitoring.QUALITY_BY_HOUR_SQL, db)
+        assert_matches_sql(views.daily_stats(spark, db), monitoring.DAILY_STATS_SQL, db)
+        assert_matches_sql(views.stale_tags(spark, db), monitoring.STALE_TAGS_SQL, db)
+        assert_matches_sql(views.top_producers(spark, db), monitoring.TOP_PRODUCERS_SQL, db)
+        assert_matches_sql(views.maintenance_preview(spark, db), monitoring.MAINTENANCE_PREVIEW_SQL, db)
+        from plantlog.plans import maintenance
+
+        assert_matches_sql(maintenance.archive_readings(spark, db), lifecycle.ARCHIVE_READINGS_SQL, db)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
