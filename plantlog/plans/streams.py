@@ -34,7 +34,7 @@ def stream_latest_values(spark: SparkSession, db: str) -> DataFrame:
     root = new_run_dir(spark, "stream-latest")
     run = jobs.latest_values_stream(jobs.landed(spark, db, "raw_samples", "raw_samples.parquet"), root, f"{root}/_checkpoint")
     run.query.awaitTermination()
-    return spark.read.parquet(f"{root}/latest_values.parquet")
+    return jobs.published_latest_values(spark, root)
 
 
 def stream_active_alarms(spark: SparkSession, db: str) -> DataFrame:

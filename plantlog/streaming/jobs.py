@@ -12,7 +12,8 @@ over what has landed (``availableNow``) or an interval such as
   late and none is stored twice.  Each micro-batch writes under its own
   ``ingest_batch`` partitions and a replayed batch replaces them.
 * Latest values are a streaming aggregate whose state holds one row per
-  tag; every trigger publishes the whole latest-value table.
+  tag; every trigger merges the tags it changed into the published table,
+  rewriting only the hash buckets that hold them.
 * Active alarms are appended once per alarm id, checked against the ids
   already published within the batch's id range.
 """
@@ -30,6 +31,7 @@ from plantlog import schemas
 from plantlog.operators.alarms import active_alarms_unranked
 from plantlog.operators.latest import LATEST_COLUMNS, current_good_values
 from plantlog.plans.ingest import run_ingest
+from plantlog.sources.staging import stage
 
 
 def landed(spark: SparkSession, folder: str, table: str, pattern: str | None = None, files_per_trigger: int = 1) -> DataFrame:
@@ -74,22 +76,55 @@ def collect_stream(samples: DataFrame, readings: DataFrame, root: str, checkpoin
     return StreamRun(_start(samples.writeStream.foreachBatch(each), checkpoint, trigger), root)
 
 
-def latest_values_stream(samples: DataFrame, root: str, checkpoint: str, trigger: str = "once") -> StreamRun:
+def latest_values_stream(
+    samples: DataFrame, root: str, checkpoint: str, trigger: str = "once", buckets: int = 64
+) -> StreamRun:
     """Keep ``latest_values.parquet`` under ``root`` equal to the current good value of every tag.
 
     A sample that arrives late still wins when it is newer; the state holds
-    one row per tag, not per sample.
+    one row per tag, not per sample.  Each trigger emits only the tags its
+    samples touched, and the published table is hash-bucketed by node id, so
+    a trigger rewrites only the buckets holding those tags: their current
+    rows are merged with the changed ones, staged, and replace the buckets by
+    a dynamic partition overwrite.  Replaying a trigger merges the same rows
+    again and changes nothing.
     """
     latest = current_good_values(samples)
     target = f"{root.rstrip('/')}/latest_values.parquet"
+    spark = samples.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*LATEST_COLUMNS).write.mode("overwrite").parquet(target)
-
-    writer = latest.writeStream.outputMode("complete").foreachBatch(publish)
+        changed = stage(
+            batch.select(*LATEST_COLUMNS).withColumn("bucket", F.pmod(F.xxhash64("node_id"), F.lit(buckets))),
+            "latest-changed",
+        )
+        touched = [r[0] for r in changed.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        merged = changed
+        try:
+            current = spark.read.parquet(target).filter(F.col("bucket").isin(touched))
+            current.schema
+            merged = current.join(changed.select("node_id"), "node_id", "left_anti").unionByName(changed)
+        except AnalysisException:
+            pass
+        (
+            stage(merged, "latest-merged")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(target)
+        )
+
+    writer = latest.writeStream.outputMode("update").foreachBatch(publish)
     return StreamRun(_start(writer, checkpoint, trigger), root)
 
 
+def published_latest_values(spark: SparkSession, root: str) -> DataFrame:
+    """The latest-value table a :func:`latest_values_stream` publishes under ``root``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/latest_values.parquet").select(*LATEST_COLUMNS)
+
+
 def active_alarms_stream(alarms: DataFrame, servers: DataFrame, root: str, checkpoint: str, trigger: str = "once") -> StreamRun:
     """Append open alarms of registered servers to ``active_alarms.parquet``, once per id."""
     target = f"{root.rstrip('/')}/active_alarms.parquet"
