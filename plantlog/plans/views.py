@@ -149,3 +149,21 @@ def stale_tags(spark: SparkSession, db: str, as_of: datetime | str = AS_OF) -> D
 def quality_by_hour(spark: SparkSession, db: str) -> DataFrame:
     """Per server, tag and hour, how many landed samples passed the quality gate."""
     return monitoring.quality_by_hour(read_table(spark, db, "raw_samples"))
+
+
+def register_views(spark: SparkSession, db: str) -> list[str]:
+    """Expose the database to SQL: every table, plus ``latest_values`` and ``open_alarms``.
+
+    Creates session-scoped temporary views over the declared-schema scans and
+    the two standing views, so ``spark.sql("SELECT ... FROM latest_values")``
+    plans exactly like the DataFrame jobs.  Returns the view names.
+    """
+    names = []
+    for table in ("readings", "history", "servers", "nodes", "alarms", "raw_samples", "edges", "namespaces"):
+        read_table(spark, db, table).createOrReplaceTempView(table)
+        names.append(table)
+    latest.latest_per_node(read_table(spark, db, "readings")).createOrReplaceTempView("latest_values")
+    alarms.active_alarms_unranked(read_table(spark, db, "alarms"), read_table(spark, db, "servers")).createOrReplaceTempView(
+        "open_alarms"
+    )
+    return names + ["latest_values", "open_alarms"]

@@ -31,3 +31,14 @@ CASES = [
 def test_matches_sql(spark, scale, job, sql):
     db = sf_dir(scale)
     assert_matches_sql(job(spark, db), sql, db)
+
+
+def test_views_answer_sql(spark):
+    from plantlog.operators import alarms as alarm_ops
+    from plantlog.operators import latest
+
+    db = sf_dir("odd")
+    names = views.register_views(spark, db)
+    assert {"readings", "latest_values", "open_alarms"} <= set(names)
+    assert_matches_sql(spark.sql("SELECT * FROM latest_values"), latest.LATEST_PER_NODE_SQL, db)
+    assert_matches_sql(spark.sql("SELECT * FROM open_alarms"), alarm_ops.ACTIVE_ALARMS_UNRANKED_SQL, db)
