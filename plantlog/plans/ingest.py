@@ -90,13 +90,15 @@ def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str, batch: st
             repeated = seen.filter(F.col("seq").between(low, high)).select("seq")
             samples = samples.join(repeated, "seq", "left_anti")
     days = batch_days(samples)
-    readings = on_days(readings, days)
+    ids = readings.select("id")
+    keys = on_days(readings, days)
     stored_here = _existing(spark, table_path(root, "readings"), READINGS)
     if stored_here is not None and batch is not None and "ingest_batch" in stored_here.columns:
         stored_here = stored_here.filter(F.col("ingest_batch") != batch)
     if stored_here is not None:
-        readings = readings.unionByName(on_days(stored_here, days).select(*column_names(READINGS)))
-    outcomes = stage(ingest.classify_samples(samples, readings), "ingest-outcomes")
+        ids = ids.unionByName(stored_here.select("id"))
+        keys = keys.unionByName(on_days(stored_here, days).select(*column_names(READINGS)))
+    outcomes = stage(ingest.classify_samples(samples, keys, ids), "ingest-outcomes")
     live = append_readings(ingest.stored_readings(outcomes), root, batch)
     quarantine = f"{root}/quarantine.parquet"
     counts = f"{root}/ingest_counts.parquet"

@@ -109,3 +109,17 @@ def test_key_check_reads_only_the_batch_days(spark, scratch):
     assert "PartitionFilters: [isnotnull(reading_date" in plan
     assert "= 2024-01-30)]" in plan
     assert pruned.count() == 0 and stored.count() > 0
+
+
+def test_new_ids_exceed_ids_stored_on_other_days(spark, scratch):
+    t = datetime(2024, 1, 30, 10)
+    samples = spark.createDataFrame([_sample(1, "A", t), _sample(2, "B", t)], schemas.RAW_SAMPLES)
+    old_day = datetime(2023, 12, 20, 8)
+    readings = spark.createDataFrame(
+        [(500, "Z", "T", "1", "Double", old_day, "Good", None, None, None, None, None, None),
+         (7, "A", "T", "1", "Double", datetime(2024, 1, 30, 9), "Good", None, None, None, None, None, None)],
+        schemas.READINGS,
+    )
+    run = ingest.run_ingest(samples, readings, scratch)
+    ids = sorted(r.id for r in read_readings(spark, run.root).collect())
+    assert len(ids) == 2 and min(ids) > 500
