@@ -42,10 +42,20 @@ def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
+def batch_span(samples: DataFrame) -> tuple[list[date], int | None, int | None]:
+    """In one pass: the calendar days a batch was collected on, and its smallest and largest ``seq``.
+
+    The days are a few per batch (one per calendar day), never one per row.
+    """
+    row = samples.agg(
+        F.array_sort(F.collect_set(F.to_date("collected_at"))).alias("days"), F.min("seq"), F.max("seq")
+    ).first()
+    return list(row[0] or []), row[1], row[2]
+
+
 def batch_days(samples: DataFrame) -> list[date]:
-    """The calendar days a batch of samples was collected on (a few per batch, never per row)."""
-    day = F.to_date("collected_at")
-    return sorted(r[0] for r in samples.select(day.alias("d")).filter(F.col("d").isNotNull()).distinct().collect())
+    """The calendar days a batch of samples was collected on."""
+    return batch_span(samples)[0]
 
 
 def on_days(readings: DataFrame, days: list[date]) -> DataFrame:
@@ -81,15 +91,14 @@ def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str, batch: st
     spark = samples.sparkSession
     root = out_root.rstrip("/")
     log = f"{root}/ingest_log.parquet"
+    days, low, high = batch_span(samples)
     seen = _existing(spark, log, "seq BIGINT, reason STRING")
     if seen is not None and batch is not None and "ingest_batch" in seen.columns:
         seen = seen.filter(F.col("ingest_batch") != batch)
     if seen is not None:
-        low, high = samples.agg(F.min("seq"), F.max("seq")).first()
         if low is not None:
             repeated = seen.filter(F.col("seq").between(low, high)).select("seq")
             samples = samples.join(repeated, "seq", "left_anti")
-    days = batch_days(samples)
     ids = readings.select("id")
     keys = on_days(readings, days)
     stored_here = _existing(spark, table_path(root, "readings"), READINGS)
