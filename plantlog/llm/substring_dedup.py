@@ -29,6 +29,11 @@ UNSPACED_BYTES = 64
 GEAR = np.random.default_rng(20).integers(1, 1 << 32, 256, dtype=np.uint32)
 GEAR[0] = 0  # nothing is carried from one text into the next
 
+# Marks for repeated chunks: a table of at most so many rows of 64 marks, which every task gets.
+MARK_ROWS = 1 << 20
+# Passages are sent to every task up to this size, else documents are shuffled to them.
+SENT_BYTES = 64 << 20
+
 CHUNKS = "id long, version long, digest_high long, digest_low long, start int, stop int, words int"
 
 
@@ -105,6 +110,18 @@ def chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, CHUNKS)
 
 
+def maybe_repeated(pieces: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Leave out most chunks that occur once, without a shuffle.
+
+    A repeated chunk sets one of ``64 * MARK_ROWS`` marks, chosen by its digest;
+    chunks without a mark go.  The more repeated chunks there are, the more others slip
+    through, so an exact match has to follow.
+    """
+    row, bit = F.pmod("digest_low", F.lit(MARK_ROWS)), F.pmod("digest_high", F.lit(64)).cast("int")
+    marks = repeated.groupBy(row.alias("mark_row")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("marks"))
+    return pieces.join(F.broadcast(marks), (row == F.col("mark_row")) & (F.getbit("marks", bit) == 1), "left_semi")
+
+
 def shared_passages(docs: DataFrame, min_words: int) -> DataFrame:
     """``(id, version, passages)``: the runs of shared chunks each document loses, by character."""
     digest = ["digest_high", "digest_low"]
@@ -115,7 +132,7 @@ def shared_passages(docs: DataFrame, min_words: int) -> DataFrame:
     )
     row, by_place = ["id", "version"], Window.partitionBy("id", "version").orderBy("start")
     return (
-        pieces.join(repeated, digest).where("id > first_id").select(*row, "start", "stop", "words")
+        maybe_repeated(pieces, repeated).join(repeated, digest).where("id > first_id").select(*row, "start", "stop", "words")
         .withColumn("opens", F.coalesce((F.lag("stop").over(by_place) != F.col("start")).cast("int"), F.lit(1)))
         .withColumn("run", F.sum("opens").over(by_place))
         .groupBy(*row, "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words"))
@@ -148,7 +165,8 @@ def drop_shared_passages(docs: DataFrame, min_words: int = 20, id_col: str = "do
     found = stage(shared_passages(rows.where("id is not null and text != ''"), min_words), "shared-passages").select(
         F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("passages").alias("_passages")
     )
-    joined = docs.join(found, (F.col(id_col).cast("long") == F.col("_id")) & (version == F.col("_version")), "left")
+    sent = found.agg(F.sum(8 * (F.size("_passages") + 8))).first()[0] or 0
+    joined = docs.join(F.broadcast(found) if sent <= SENT_BYTES else found, (F.col(id_col).cast("long") == F.col("_id")) & (version == F.col("_version")), "left")
     none = F.array().cast("array<struct<start:int,stop:int>>")
     new = {
         text_col: F.when(F.col("_passages").isNull(), F.col(text_col)).otherwise(without(F.col(text_col), F.col("_passages"))),
