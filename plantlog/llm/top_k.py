@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from plantlog.llm.vectors import is_finite
 from plantlog.sources.staging import stage
 
-QUERY_BLOCK, DATA_BLOCK, LEAF = 4000, 16_000, 256
+QUERY_BLOCK, DATA_BLOCK, LEAF = 4000, 8000, 256
+# Centres tried before vectors without near neighbours are given up on.
+TRIES = 32
 NONE = -(1 << 62)
 
 
@@ -31,33 +33,34 @@ class Node:
     children: list[Node] = field(default_factory=list)
 
 
+def _leaf(vectors: np.ndarray, rows: np.ndarray) -> Node:
+    centre = vectors[rows].mean(axis=0)
+    return Node(rows, centre, float(np.sqrt(((vectors[rows] - centre) ** 2).sum(axis=1)).max()))
+
+
 def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None) -> Node:
-    """Index vectors: the children of a node cover its vectors with half its radius, their centres lie further apart than that.
+    """Index vectors: each child covers vectors within half its parent's radius, and children's centres lie further apart than that.
 
-    A node of up to ``LEAF`` vectors, or of equal ones, is a leaf.  Children too
-    small to be worth a visit share the leaf of the node.
+    A node of up to ``LEAF`` vectors, or of equal ones, is a leaf.  Vectors with
+    hardly any neighbour at half the radius would each need a child of their own;
+    they share leaves instead, in the order of their length, which the bound depends on.
     """
     rows = np.arange(len(vectors)) if rows is None else rows
     own = vectors[rows]
-    apart = np.sqrt(((own - own[0]) ** 2).sum(axis=1))
-    node = Node(rows, own[0], float(apart.max()))
+    node = Node(rows, own[0], float(np.sqrt(((own - own[0]) ** 2).sum(axis=1)).max()))
     if len(rows) <= LEAF or not node.radius:
         return node
-    left, reach, small = rows, node.radius / 2, []
-    while len(left):
-        away = np.sqrt(((vectors[left] - vectors[left[0]]) ** 2).sum(axis=1))
-        near, left = left[away <= reach], left[away > reach]
-        if len(near) == len(rows):
-            return node
-        if len(near) * 8 >= LEAF:
-            node.children.append(cover_tree(vectors, near))
+    left, lone, tried = rows, [], 0
+    while len(left) and (tried < TRIES or sum(map(len, lone)) < len(rows) - len(left)):
+        near = ((vectors[left] - vectors[left[0]]) ** 2).sum(axis=1) <= (node.radius / 2) ** 2
+        group, left, tried = left[near], left[~near], tried + 1
+        if len(group) * 8 >= LEAF:
+            node.children.append(cover_tree(vectors, group))
         else:
-            small.append(near)
-        if sum(map(len, small)) >= LEAF or small and not len(left):
-            joined = vectors[np.concatenate(small)]
-            centre = joined.mean(axis=0)
-            node.children.append(Node(np.concatenate(small), centre, float(np.sqrt(((joined - centre) ** 2).sum(axis=1)).max())))
-            small = []
+            lone.append(group)
+    rest = np.concatenate([*lone, left])
+    rest = rest[np.argsort(-(vectors[rest] ** 2).sum(axis=1), kind="stable")]
+    node.children += [_leaf(vectors, rest[at:at + LEAF]) for at in range(0, len(rest), LEAF)]
     return node
 
 
