@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from plantlog.llm.batches import text_slices, texts_of
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 CACHED_PIECE_CHARS = 64
 
 # Classes.  White space is told apart by what follows it, an apostrophe by the letters it takes.
