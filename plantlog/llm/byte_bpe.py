@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlog.llm.batches import text_slices, texts_of
+from plantlog.llm.columns import free_names
 
 CACHED_PIECES = 200_000
 CACHED_PIECE_CHARS = 64
@@ -232,17 +233,18 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", keep: tuple
     text to its tokens and back.  A null or empty text has no ids.
     The ranks file (under 2 MB for 50,000 tokens) is read here and sent with the tasks.
     """
+    (whole,) = free_names(docs, "whole_text")
     table = docs.sparkSession.sparkContext.broadcast(_read_table(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(table.value)
-        for batch in text_slices(batches, "_text"):
-            ids, offsets = zip(*encode_texts(texts_of(batch, "_text"), words))
+        for batch in text_slices(batches, whole):
+            ids, offsets = zip(*encode_texts(texts_of(batch, whole), words))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in keep), pa.array(ids, pa.binary()), pa.array(offsets, pa.binary())], [*keep, "ids", "offsets"]
             )
 
-    rows = docs.select(*keep, F.col(text_col).cast("string").alias("_text"))
+    rows = docs.select(*keep, F.col(text_col).cast("string").alias(whole))
     types = dict(rows.dtypes)
     return rows.mapInArrow(run, ", ".join([*(f"`{c}` {types[c]}" for c in keep), "ids binary", "offsets binary"]))
 

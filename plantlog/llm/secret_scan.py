@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlog.llm.batches import text_slices, texts_of
+from plantlog.llm.columns import free_names
 from plantlog.sources.staging import stage
 
 # Kinds in the order in which spans that start together are listed.  ASCII letters only.
@@ -109,10 +110,11 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Returns all rows and columns.  Overlapping spans get one mark, that of the
     first.  Null texts and rows with a null id stay as they are.
     """
+    owner, hashed, spans = free_names(docs, "secret_owner", "secret_text", "secret_spans")
     found = scan_secrets(docs, id_col=id_col, text_col=text_col, **settings)
     found = stage(
-        found.where("size(secrets) > 0").select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("secrets").alias("_secrets"))
-        .dropDuplicates(["_id", "_hash"]), "documents-with-secrets",
+        found.where("size(secrets) > 0").select(F.col(id_col).alias(owner), F.col("text_hash").alias(hashed), F.col("secrets").alias(spans))
+        .dropDuplicates([owner, hashed]), "documents-with-secrets",
     )
     text = F.col(text_col)
 
@@ -122,8 +124,8 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), F.when(s["start"] >= done["at"], new).otherwise(done["out"]).alias("out"))
 
     masked = F.aggregate(
-        "_secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
+        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
         lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
     )
-    joined = docs.join(found, (F.col(id_col) == F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")), "left")
-    return joined.withColumn(text_col, F.when(F.col("_secrets").isNull(), text).otherwise(masked)).select(*docs.columns)
+    joined = docs.join(found, (F.col(id_col) == F.col(owner)) & (F.xxhash64(text_col) == F.col(hashed)), "left")
+    return joined.withColumn(text_col, F.when(F.col(spans).isNull(), text).otherwise(masked)).select(*docs.columns)

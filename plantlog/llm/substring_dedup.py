@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlog.llm.batches import text_slices, texts_of
+from plantlog.llm.columns import free_names
 from plantlog.sources.staging import stage
 
 # The hash of a byte is shifted out after this many more.
@@ -162,14 +163,15 @@ def drop_shared_passages(docs: DataFrame, min_words: int = 20, id_col: str = "do
     """
     version = F.xxhash64(F.col(text_col))  # tells rows apart that repeat an id
     rows = docs.select(F.col(id_col).cast("long").alias("id"), version.alias("version"), F.col(text_col).alias("text"))
+    own_id, own_version, spans = free_names(docs, "passage_owner", "passage_version", "passage_spans")
     found = stage(shared_passages(rows.where("id is not null and text != ''"), min_words), "shared-passages").select(
-        F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("passages").alias("_passages")
+        F.col("id").alias(own_id), F.col("version").alias(own_version), F.col("passages").alias(spans)
     )
-    sent = found.agg(F.sum(8 * (F.size("_passages") + 8))).first()[0] or 0
-    joined = docs.join(F.broadcast(found) if sent <= SENT_BYTES else found, (F.col(id_col).cast("long") == F.col("_id")) & (version == F.col("_version")), "left")
+    sent = found.agg(F.sum(8 * (F.size(spans) + 8))).first()[0] or 0
+    joined = docs.join(F.broadcast(found) if sent <= SENT_BYTES else found, (F.col(id_col).cast("long") == F.col(own_id)) & (version == F.col(own_version)), "left")
     none = F.array().cast("array<struct<start:int,stop:int>>")
     new = {
-        text_col: F.when(F.col("_passages").isNull(), F.col(text_col)).otherwise(without(F.col(text_col), F.col("_passages"))),
-        "removed": F.coalesce("_passages", none),
+        text_col: F.when(F.col(spans).isNull(), F.col(text_col)).otherwise(without(F.col(text_col), F.col(spans))),
+        "removed": F.coalesce(spans, none),
     }
     return joined.withColumns(new).select(*[c for c in docs.columns if c != "removed"], "removed")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlog.llm.batches import text_slices, texts_of
+from plantlog.llm.columns import free_names
 
 WORD = re.compile(r"[^\W\d_]+")
 # Forms that differ only in the group they name; each word is swapped for the next of its row.
@@ -184,18 +185,19 @@ def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> Dat
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c not in ("score", "predicted")]
+    (whole,) = free_names(docs, "whole_text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = sent.value.weights, sent.value.bias
         active = _Active(weights)
-        for batch in text_slices(batches, "_text"):
+        for batch in text_slices(batches, whole):
             scores = []
-            for text in texts_of(batch, "_text"):
+            for text in texts_of(batch, whole):
                 found = {f for w in set(WORD.findall(text.lower())) for f in active[w]}
                 scores.append(1 / (1 + np.exp(-np.clip(bias + sum(sorted(weights[f] for f in found)), -30, 30))))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores, pa.float64())], [*kept, "score"])
 
-    rows = docs.select(*kept, F.col(text_col).cast("string").alias("_text"))
+    rows = docs.select(*kept, F.col(text_col).cast("string").alias(whole))
     types = dict(rows.dtypes)
     scored = rows.mapInArrow(run, ", ".join([*(f"`{c}` {types[c]}" for c in kept), "score double"]))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

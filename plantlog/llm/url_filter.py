@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantlog.llm.columns import free_names
+
 WORD = re.compile("[a-z0-9]+")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TO_LOWER = str.maketrans(UPPER, LOWER)
@@ -114,5 +116,6 @@ def filter_urls(pages: DataFrame, sites: list[UrlRule], patterns: list[UrlRule]
         return pd.DataFrame(out, columns=["rule", "pattern", "verdict"])
 
     kept = [c for c in pages.columns if c not in {"host", "path", "rule", "pattern", "verdict"}]
-    judged = pages.select(*kept, host.alias("host"), path.alias("path")).withColumn("_judged", verdicts(F.concat("host", "path")))
-    return judged.select(*kept, "host", "path", "_judged.rule", "_judged.pattern", "_judged.verdict")
+    (found,) = free_names(pages, "judged")
+    judged = pages.select(*kept, host.alias("host"), path.alias("path")).withColumn(found, verdicts(F.concat("host", "path")))
+    return judged.select(*kept, "host", "path", f"{found}.rule", f"{found}.pattern", f"{found}.verdict")
