@@ -11,8 +11,9 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from plantlog.plans import collect, discovery, ingest, maintenance, registry, streams, views
-from plantlog.session import build_session
 
 # Every job by the name the command line accepts.
 JOBS = {
@@ -84,7 +85,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.database:
         parser.error(f"unknown job or missing database: {args.job}")
-    spark = build_session()
+    # The master and sizes come from spark-submit or the cluster's defaults.
+    spark = SparkSession.builder.appName("plantlog").config("spark.sql.session.timeZone", "UTC").getOrCreate()
     result = JOBS[args.job](spark, args.database)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

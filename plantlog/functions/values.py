@@ -56,6 +56,14 @@ def _shortest_formatted(a: Column) -> Column:
     return F.coalesce(F.element_at(F.filter(candidates, lambda x: x.try_cast("double") == a), 1), a.cast("string"))
 
 
+def _sixteen_digits(a: Column) -> Column:
+    """Spark's digits, or one fewer where 16 read back too: next to a power of two the cast may give 17."""
+    cast = a.cast("string")
+    digits = F.length(F.regexp_replace(F.regexp_replace(cast, "E.*$", ""), r"^0?\.0*|\.", ""))
+    shorter = F.call_function("format_string", F.lit("%.15e"), a)
+    return F.when((digits >= 17) & (shorter.try_cast("double") == a), shorter).otherwise(cast)
+
+
 def double_text(v: Column) -> Column:
     """The shortest decimal that reads back as the same double, in plain notation.
 
@@ -68,7 +76,7 @@ def double_text(v: Column) -> Column:
     magnitude = (
         F.when((a >= _EXACT_INTEGERS[0]) & (a < _EXACT_INTEGERS[1]), _shortest_integer(a))
         .when((a < _SMALLEST_NORMAL) | (a >= _EXACT_INTEGERS[1]), _plain(_shortest_formatted(a)))
-        .otherwise(_plain(a.cast("string")))
+        .otherwise(_plain(_sixteen_digits(a)))
     )
     sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
     return (

@@ -53,7 +53,7 @@ def active_alarm_counts(alarms: DataFrame, servers: DataFrame) -> DataFrame:
 def orphan_alarms(alarms: DataFrame, servers: DataFrame) -> DataFrame:
     """Alarms naming a server that is not registered; a null server is allowed."""
     registry = servers.select(F.col("id").alias("server_id"))
-    return lookup_join(alarms.filter(F.col("server_id").isNotNull()), registry, ["server_id"], "left_anti")
+    return lookup_join(alarms.filter(F.col("server_id").isNotNull()), registry, ["server_id"], "left_anti").select(*alarms.columns)
 
 
 ACTIVE_ALARMS_SQL = """

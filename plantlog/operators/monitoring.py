@@ -239,7 +239,9 @@ def quality_by_hour(samples: DataFrame) -> DataFrame:
     forms its own group.  The share is Good samples over all samples.
     """
     once = samples.select("seq", "server_id", "node_id", "status_code", "collected_at").dropDuplicates(["seq"])
-    counts = once.groupBy("server_id", "node_id", F.date_trunc("hour", "collected_at").alias("hour")).agg(
+    # date_trunc would pass through the session's time zone, which may skip an hour.
+    past_hour = F.make_dt_interval(mins=F.minute("collected_at"), secs=F.extract(F.lit("SECOND"), "collected_at"))
+    counts = once.groupBy("server_id", "node_id", (F.col("collected_at") - past_hour).alias("hour")).agg(
         F.count(F.lit(1)).alias("samples"),
         F.count_if(is_good("status_code")).alias("good"),
         F.count_if(is_uncertain("status_code")).alias("uncertain"),
@@ -247,7 +249,7 @@ def quality_by_hour(samples: DataFrame) -> DataFrame:
     return counts.select(
         "server_id",
         "node_id",
-        F.col("hour").cast("timestamp_ntz").alias("hour"),
+        "hour",
         "samples",
         "good",
         "uncertain",

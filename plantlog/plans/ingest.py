@@ -100,7 +100,7 @@ def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str, batch: st
             repeated = seen.filter(F.col("seq").between(low, high)).select("seq")
             samples = samples.join(repeated, "seq", "left_anti")
     ids = readings.select("id")
-    keys = on_days(readings, days)
+    keys = on_days(readings, days).select(*column_names(READINGS))
     stored_here = _existing(spark, table_path(root, "readings"), READINGS)
     if stored_here is not None and batch is not None and "ingest_batch" in stored_here.columns:
         stored_here = stored_here.filter(F.col("ingest_batch") != batch)

@@ -20,7 +20,7 @@ from plantlog.schemas import AS_OF, HISTORY, READINGS, column_names
 from plantlog.session import new_run_dir
 from plantlog.sources.staging import stage
 from plantlog.sources.store import append_readings, read_history, read_readings, write_history
-from plantlog.sources.tables import read_table
+from plantlog.sources.tables import read_table, table_exists
 
 
 def _log(spark: SparkSession, root: str, operation: str, counts: DataFrame, as_of: datetime) -> None:
@@ -29,6 +29,12 @@ def _log(spark: SparkSession, root: str, operation: str, counts: DataFrame, as_o
     ).write.mode("append").parquet(f"{root}/maintenance_log.parquet")
 
 
+def _refuse_live_table(spark: SparkSession, root: str) -> None:
+    """Maintenance writes the next version of the live table; beside the present one, rows would be there twice."""
+    if table_exists(spark, root, "readings") and not read_readings(spark, root).isEmpty():
+        raise ValueError(f"{root} already holds live readings: give maintenance a new folder")
+
+
 def _live(spark: SparkSession, root: str) -> DataFrame:
     return read_readings(spark, root).select(*column_names(READINGS))
 
@@ -43,6 +49,7 @@ def _write_counted(moved: DataFrame, root: str) -> int:
 def purge_job(readings: DataFrame, root: str, as_of: datetime = AS_OF, days_to_keep: int = 30) -> int:
     """Purge into ``root``: log the count, then write the new live table. Returns the count."""
     spark = readings.sparkSession
+    _refuse_live_table(spark, root)
     result = lifecycle.purge_readings(readings, as_of, days_to_keep)
     deleted = result.deleted.first()["deleted"]
     _log(spark, root, "purge", spark.createDataFrame([(deleted,)], "deleted BIGINT"), as_of)
@@ -53,6 +60,7 @@ def purge_job(readings: DataFrame, root: str, as_of: datetime = AS_OF, days_to_k
 def archive_job(readings: DataFrame, history: DataFrame, root: str, as_of: datetime = AS_OF, days_old: int = 7) -> int:
     """Archive into ``root``: history first, then the live rows that stay. Returns the count."""
     spark = readings.sparkSession
+    _refuse_live_table(spark, root)
     result = lifecycle.archive_readings(readings, history, as_of, days_old)
     moved = _write_counted(result.moved, root)
     _log(spark, root, "archive", spark.createDataFrame([(moved,)], "moved BIGINT"), as_of)
@@ -65,6 +73,7 @@ def maintenance_job(
 ) -> tuple[int, int]:
     """Purge then archive into ``root``. Returns the purge and archive counts."""
     spark = readings.sparkSession
+    _refuse_live_table(spark, root)
     result = lifecycle.daily_maintenance(readings, history, as_of, days_to_keep, days_old)
     deleted = result.deleted.first()["deleted"]
     moved = _write_counted(result.moved, root)

@@ -13,7 +13,7 @@ from plantlog.streaming import jobs
 
 def _collect(spark: SparkSession, db: str) -> str:
     root = new_run_dir(spark, "stream-collect")
-    samples = jobs.landed(spark, db, "raw_samples", "raw_samples.parquet")
+    samples = jobs.landed_table(spark, db, "raw_samples")
     run = jobs.collect_stream(samples, read_table(spark, db, "readings"), root, f"{root}/_checkpoint")
     run.query.awaitTermination()
     return root
@@ -32,7 +32,7 @@ def stream_ingest_counts(spark: SparkSession, db: str) -> DataFrame:
 def stream_latest_values(spark: SparkSession, db: str) -> DataFrame:
     """The published latest-value table once all landed samples are processed."""
     root = new_run_dir(spark, "stream-latest")
-    run = jobs.latest_values_stream(jobs.landed(spark, db, "raw_samples", "raw_samples.parquet"), root, f"{root}/_checkpoint")
+    run = jobs.latest_values_stream(jobs.landed_table(spark, db, "raw_samples"), root, f"{root}/_checkpoint")
     run.query.awaitTermination()
     return jobs.published_latest_values(spark, root)
 
@@ -40,7 +40,7 @@ def stream_latest_values(spark: SparkSession, db: str) -> DataFrame:
 def stream_active_alarms(spark: SparkSession, db: str) -> DataFrame:
     """The active-alarm list once all landed alarm events are processed."""
     root = new_run_dir(spark, "stream-alarms")
-    alarms = jobs.landed(spark, db, "alarms", "alarms.parquet")
+    alarms = jobs.landed_table(spark, db, "alarms")
     run = jobs.active_alarms_stream(alarms, read_table(spark, db, "servers"), root, f"{root}/_checkpoint")
     run.query.awaitTermination()
     return spark.read.parquet(f"{root}/active_alarms.parquet")

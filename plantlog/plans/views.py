@@ -12,7 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlog.operators import alarms, latest, lookups, monitoring, samples, validate
-from plantlog.schemas import AS_OF
+from plantlog.schemas import AS_OF, HISTORY, READINGS, column_names
+from plantlog.sources.store import read_history, read_readings
 from plantlog.sources.tables import ensure_tables, read_table
 
 
@@ -106,8 +107,8 @@ def readings_for_node(
     end: datetime | str = datetime(2024, 1, 31),
 ) -> DataFrame:
     """One tag's readings over ``[start, end)``, newest first."""
-    rows = lookups.filter_readings(read_table(spark, db, "readings"), node_id=node_id, start=start, end=end)
-    return lookups.newest_first(rows)
+    rows = lookups.filter_readings(read_readings(spark, db), node_id=node_id, start=start, end=end)
+    return lookups.newest_first(rows).select(*column_names(READINGS))
 
 
 def readings_for_name(
@@ -120,9 +121,9 @@ def readings_for_name(
 ) -> DataFrame:
     """Readings of one display name and quality over ``[start, end)``, newest first."""
     rows = lookups.filter_readings(
-        read_table(spark, db, "readings"), display_name=display_name, quality=quality, start=start, end=end
+        read_readings(spark, db), display_name=display_name, quality=quality, start=start, end=end
     )
-    return lookups.newest_first(rows)
+    return lookups.newest_first(rows).select(*column_names(READINGS))
 
 
 def invalid_readings(spark: SparkSession, db: str) -> DataFrame:
@@ -133,7 +134,7 @@ def load_history(
     spark: SparkSession, db: str, start: datetime | str = datetime(2023, 12, 1), end: datetime | str = datetime(2024, 1, 1)
 ) -> DataFrame:
     """Archived readings of ``[start, end)``, reading only the partitions the range needs."""
-    return lookups.load_history(read_table(spark, db, "history"), start, end)
+    return lookups.load_history(read_history(spark, db), start, end).select(*column_names(HISTORY))
 
 
 def setup_tables(spark: SparkSession, db: str) -> DataFrame:

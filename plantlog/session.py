@@ -33,7 +33,8 @@ def build_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master.startswith("local") and not master.startswith("local-cluster")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

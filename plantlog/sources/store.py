@@ -5,18 +5,22 @@ Live readings are partitioned by ``reading_date`` (the date of
 ``archive_year`` and ``archive_date``, so the maintenance cutoffs and
 time-range reads touch whole folders.  Within a file, rows are sorted by
 node and time, which keeps row-group statistics tight for the node-and-time
-lookups.  Live appends write each task's rows as they are.  The archive is
-cold and read by range, so its writes are range-partitioned by day, node
-and time first: a day spreads over several tasks however large it is, and
-each day ends up in a few sorted files rather than one file per task.
+lookups.  Writes are range-partitioned by day, node and time first: a day
+spreads over several tasks however large it is, and each day ends up in a few
+sorted files rather than one file per task.
+
+Every append to the live table, from a batch job or a micro-batch, goes to
+``ingest_batch=<name>`` within the day, so all writers share one table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlog.sources.tables import conform, read_table, table_path
+from plantlog.sources.tables import conform, read_table, table_exists, table_path
 
 
 def with_reading_date(readings: DataFrame) -> DataFrame:
@@ -26,19 +30,28 @@ def with_reading_date(readings: DataFrame) -> DataFrame:
 def append_readings(readings: DataFrame, root: str, batch: str | None = None) -> str:
     """Append rows to the live table of the database at ``root``; no key is checked.
 
-    With ``batch`` the rows go to partitions tagged ``ingest_batch=<batch>``
-    under each day, replacing whatever an earlier attempt of that batch
-    wrote there, so writing a batch again leaves the table as one write would.
+    With ``batch`` the rows replace whatever an earlier attempt of that batch
+    wrote, so writing a batch again leaves the table as one write would.  A table
+    that holds rows outside day folders is refused, since Spark would no
+    longer read those rows once day folders stand beside them.
     """
     path = table_path(root, "readings")
-    rows = with_reading_date(readings).sortWithinPartitions("reading_date", "node_id", "timestamp")
-    if batch is None:
-        rows.write.mode("append").partitionBy("reading_date").parquet(path)
-    else:
-        write_batch(rows, path, batch, ["reading_date"])
+    if has_rows_outside_days(readings.sparkSession, root):
+        raise ValueError(f"{path} is not partitioned by day: write its rows to a new database with append_readings first")
+    by = ["reading_date", "node_id", "timestamp"]
+    rows = with_reading_date(readings).repartitionByRange(*by).sortWithinPartitions(*by)
+    write_batch(rows, path, batch or f"load-{uuid.uuid4().hex[:12]}", ["reading_date"])
     return path
 
 
+def has_rows_outside_days(spark, root: str) -> bool:
+    """True if the live table exists with rows but without day folders."""
+    if not table_exists(spark, root, "readings"):
+        return False
+    stored = read_table(spark, root, "readings", with_partitions=True)
+    return "reading_date" not in stored.columns and not stored.isEmpty()
+
+
 def write_batch(rows: DataFrame, path: str, batch: str, partitions: list[str] | None = None) -> None:
     """Write one batch's rows under ``ingest_batch=<batch>``, replacing an earlier attempt's."""
     (
@@ -83,8 +96,12 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "append") -> st
 
 
 def read_readings(spark, root: str) -> DataFrame:
-    return read_table(spark, root, "readings", with_partitions=True)
+    """The live table with ``reading_date``, by which its folders are named if it has any."""
+    rows = read_table(spark, root, "readings", with_partitions=True).drop("ingest_batch")
+    return rows if "reading_date" in rows.columns else rows.withColumn("reading_date", F.to_date("timestamp"))
 
 
 def read_history(spark, root: str) -> DataFrame:
-    return read_table(spark, root, "history", with_partitions=True)
+    """The archive with ``archive_year``, by which its folders are named if it has any."""
+    rows = read_table(spark, root, "history", with_partitions=True)
+    return rows if "archive_year" in rows.columns else rows.withColumn("archive_year", F.year("archive_date"))

@@ -11,31 +11,28 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plantlog import schemas
 
-# Partition columns of the stored tables as this library writes them.
-PARTITION_COLUMNS: dict[str, list[tuple[str, T.DataType]]] = {
-    "readings": [("reading_date", T.DateType())],
-    "history": [("archive_year", T.IntegerType())],
-}
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str, with_partitions: bool = False) -> DataFrame:
-    """Scan one table with its declared schema.
+    """Scan one table in its declared columns.
 
-    With ``with_partitions`` the partition columns this library writes are
-    part of the schema too, so filters on them prune folders.
+    With ``with_partitions`` the columns that its folders are named by, if
+    any, follow, so filters on them prune folders.
     """
     schema = schemas.TABLES[name]
-    if with_partitions and name in PARTITION_COLUMNS:
-        schema = T.StructType(schema.fields + [T.StructField(n, t, True) for n, t in PARTITION_COLUMNS[name]])
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    table = spark.read.schema(schema).parquet(table_path(root, name))
+    return table if with_partitions else table.select(*schemas.column_names(schema))
+
+
+def is_single_file(spark: SparkSession, root: str, name: str) -> bool:
+    """True if the table is one Parquet file rather than a folder of part files."""
+    files = spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name)).inputFiles()
+    return len(files) == 1 and files[0].endswith(f"/{name}.parquet")
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:

@@ -32,13 +32,14 @@ from plantlog.operators.alarms import active_alarms_unranked
 from plantlog.operators.latest import LATEST_COLUMNS, current_good_values
 from plantlog.plans.ingest import run_ingest
 from plantlog.sources.staging import stage
+from plantlog.sources.tables import is_single_file, table_path
 
 
-def landed(spark: SparkSession, folder: str, table: str, pattern: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+def landed(spark: SparkSession, folder: str, table: str, pattern: str | None = None, files_per_trigger: int = 1000) -> DataFrame:
     """A file stream of one landed table with its declared schema.
 
     ``pattern`` selects the files of the table in ``folder`` (default: every
-    Parquet file); files are taken oldest first, ``files_per_trigger`` at a time.
+    Parquet file); files are taken oldest first, at most ``files_per_trigger`` at a time.
     """
     return (
         spark.readStream.schema(schemas.TABLES[table])
@@ -48,6 +49,13 @@ def landed(spark: SparkSession, folder: str, table: str, pattern: str | None = N
     )
 
 
+def landed_table(spark: SparkSession, root: str, table: str, files_per_trigger: int = 1000) -> DataFrame:
+    """A file stream of a table of the database at ``root``, be it one file or a folder of part files."""
+    if is_single_file(spark, root, table):
+        return landed(spark, root, table, f"{table}.parquet", files_per_trigger)
+    return landed(spark, table_path(root, table), table, files_per_trigger=files_per_trigger).select(*schemas.column_names(schemas.TABLES[table]))
+
+
 def _start(writer, checkpoint: str, trigger: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger == "once":
