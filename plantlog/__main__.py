@@ -18,6 +18,12 @@ from plantlog.plans import collect, discovery, ingest, maintenance, registry, st
 # Every job by the name the command line accepts.
 JOBS = {
     "current_good_values": views.current_good_values,
+    "all_readings": views.all_readings,
+    "value_ranges": views.value_ranges,
+    "daily_averages": views.daily_averages,
+    "out_of_range_readings": views.out_of_range_readings,
+    "alarm_context": views.alarm_context,
+    "outage_periods": views.outage_periods,
     "latest_per_node": views.latest_per_node,
     "latest_per_server_node": views.latest_per_server_node,
     "latest_with_history": views.latest_with_history,

@@ -101,3 +101,10 @@ def value_text(v_double: Column, v_long: Column, v_bool: Column, v_text: Column)
 
 def has_value(v_double: Column, v_long: Column, v_bool: Column, v_text: Column) -> Column:
     return v_double.isNotNull() | v_long.isNotNull() | v_bool.isNotNull() | v_text.isNotNull()
+
+
+def number_in(text: Column) -> Column:
+    """The finite number a text holds, spaces around it ignored; null for NaN, infinities and other texts."""
+    trimmed = F.trim(text)
+    number = F.when(trimmed.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), trimmed.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)

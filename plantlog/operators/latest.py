@@ -17,6 +17,10 @@ from plantlog.functions.timeutil import ntz
 from plantlog.operators.samples import NORMALIZED_SAMPLES_SQL, normalized_columns, quality_gate
 
 LATEST_COLUMNS = ["node_id", "display_name", "value", "data_type", "timestamp", "quality", "server_timestamp"]
+# What the stored form of a sample is made from.
+SAMPLE_COLUMNS = [
+    "display_name", "value_type", "v_double", "v_long", "v_bool", "v_text", "status_code", "collected_at", "server_timestamp",
+]
 
 
 def latest_per_node(readings: DataFrame) -> DataFrame:
@@ -43,28 +47,25 @@ def latest_with_history(readings: DataFrame, history: DataFrame) -> DataFrame:
     return latest_by(both, ["node_id"], order, LATEST_COLUMNS + ["source"])
 
 
-def good_samples_normalized(samples: DataFrame, keys: list[str]) -> DataFrame:
-    """Gate-passing samples with a node id, in stored form, plus ``seq`` and ``keys``."""
-    passing = quality_gate(samples).filter(F.col("node_id").isNotNull())
-    extra = [k for k in keys if k not in ("node_id", "seq")]
-    return passing.select("seq", "node_id", *extra, *normalized_columns())
-
-
-def current_good_values(samples: DataFrame) -> DataFrame:
-    """The current good value of every tag id, over all servers.
+def newest_good_samples(samples: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest gate-passing sample per ``keys`` in stored form; only these are rendered as text.
 
     Repeated deliveries of one ``seq`` are identical rows, so they cannot
     change which row is newest and need no deduplication here.
     """
-    rows = good_samples_normalized(samples, ["node_id"])
-    return latest_by(rows, ["node_id"], newest_first_key("timestamp") + [F.col("seq")], LATEST_COLUMNS)
+    passing = quality_gate(samples).filter(F.col("node_id").isNotNull())
+    newest = latest_by(passing, keys, newest_first_key("collected_at") + [F.col("seq")], SAMPLE_COLUMNS)
+    return newest.select(*keys, *normalized_columns())
+
+
+def current_good_values(samples: DataFrame) -> DataFrame:
+    """The current good value of every tag id, over all servers."""
+    return newest_good_samples(samples, ["node_id"]).select(*LATEST_COLUMNS)
 
 
 def latest_per_server_node(samples: DataFrame) -> DataFrame:
     """The newest good value of every (server, tag), keeping servers apart."""
-    rows = good_samples_normalized(samples, ["server_id", "node_id"])
-    payload = ["node_id", "display_name", "value", "data_type", "timestamp", "quality"]
-    return latest_by(rows, ["server_id", "node_id"], newest_first_key("timestamp") + [F.col("seq")], payload)
+    return newest_good_samples(samples, ["server_id", "node_id"]).drop("server_timestamp")
 
 
 # DuckDB statements of the same rules, used to check the Spark plans.

@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlog.operators import alarms, latest, lookups, monitoring, samples, validate
+from plantlog.operators import alarms, latest, lookups, monitoring, outages, samples, series, validate
 from plantlog.schemas import AS_OF, HISTORY, READINGS, column_names
 from plantlog.sources.store import read_history, read_readings
 from plantlog.sources.tables import ensure_tables, read_table
@@ -152,6 +152,36 @@ def quality_by_hour(spark: SparkSession, db: str) -> DataFrame:
     return monitoring.quality_by_hour(read_table(spark, db, "raw_samples"))
 
 
+def all_readings(spark: SparkSession, db: str) -> DataFrame:
+    """Live readings and archive as one series, each reading once."""
+    return series.all_readings(read_table(spark, db, "readings"), read_table(spark, db, "history"))
+
+
+def value_ranges(spark: SparkSession, db: str) -> DataFrame:
+    """Smallest and largest value of every numeric tag per day."""
+    return series.value_ranges(read_table(spark, db, "readings"), read_table(spark, db, "history"))
+
+
+def daily_averages(spark: SparkSession, db: str, as_of: datetime | str = AS_OF) -> DataFrame:
+    """Time-weighted average of every numeric tag per day, up to ``as_of``."""
+    return series.daily_averages(read_table(spark, db, "readings"), read_table(spark, db, "history"), as_of)
+
+
+def out_of_range_readings(spark: SparkSession, db: str) -> DataFrame:
+    """Live readings outside the limits stored with them."""
+    return series.out_of_range_readings(read_table(spark, db, "readings"))
+
+
+def alarm_context(spark: SparkSession, db: str) -> DataFrame:
+    """What the source tag of every alarm last read when the alarm was raised."""
+    return series.alarm_context(*[read_table(spark, db, name) for name in ("alarms", "readings", "history")])
+
+
+def outage_periods(spark: SparkSession, db: str) -> DataFrame:
+    """When each tag delivered no good value, and for how long."""
+    return outages.outage_periods(read_table(spark, db, "raw_samples"))
+
+
 def register_views(spark: SparkSession, db: str) -> list[str]:
     """Expose the database to SQL: every table, plus ``latest_values`` and ``open_alarms``.
 

@@ -1,7 +1,7 @@
 import pytest
 
 from conftest import assert_matches_sql, sf_dir
-from plantlog.operators import alarms, lookups, monitoring, validate
+from plantlog.operators import alarms, lookups, monitoring, outages, series, validate
 from plantlog.plans import views
 
 CASES = [
@@ -23,6 +23,11 @@ CASES = [
     (views.load_history, lookups.LOAD_HISTORY_SQL),
     (views.stale_tags, monitoring.STALE_TAGS_SQL),
     (views.quality_by_hour, monitoring.QUALITY_BY_HOUR_SQL),
+    (views.all_readings, series.ALL_READINGS_SQL),
+    (views.value_ranges, series.VALUE_RANGES_SQL),
+    (views.out_of_range_readings, series.OUT_OF_RANGE_READINGS_SQL),
+    (views.alarm_context, series.ALARM_CONTEXT_SQL),
+    (views.outage_periods, outages.OUTAGE_PERIODS_SQL),
 ]
 
 
