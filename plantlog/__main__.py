@@ -13,7 +13,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from plantlog.plans import collect, discovery, ingest, maintenance, registry, streams, views
+from plantlog.plans import collect, discovery, historian, ingest, maintenance, registry, streams, views
 
 # Every job by the name the command line accepts.
 JOBS = {
@@ -74,6 +74,8 @@ JOBS = {
     "collect_stream": streams.collect_stream,
     "stream_ingest_counts": streams.stream_ingest_counts,
     "stream_latest_values": streams.stream_latest_values,
+    "catalogue_drift": collect.catalogue_drift,
+    "run_historian": historian.run_historian,
     "stream_active_alarms": streams.stream_active_alarms,
 }
 

@@ -32,6 +32,7 @@ def older_than(cutoff: datetime) -> Column:
 class Purge:
     live: DataFrame  # survivors plus the audit row
     deleted: DataFrame  # one row: deleted
+    audit: DataFrame  # the audit row alone
 
 
 def purge_readings(readings: DataFrame, as_of: datetime | str, days_to_keep: int = 30) -> Purge:
@@ -53,8 +54,9 @@ def purge_readings(readings: DataFrame, as_of: datetime | str, days_to_keep: int
         ntz(at).alias("timestamp"),
         F.lit("Good").alias("quality"),
     )
-    live = conform(readings.filter(~expired), "readings").unionByName(conform(audit, "readings"))
-    return Purge(live, totals.select("deleted"))
+    audit = conform(audit, "readings")
+    live = conform(readings.filter(~expired), "readings").unionByName(audit)
+    return Purge(live, totals.select("deleted"), audit)
 
 
 @dataclass

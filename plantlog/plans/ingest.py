@@ -9,6 +9,7 @@ quarantine table and the run's counts beside them.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -21,7 +22,7 @@ from plantlog.schemas import READINGS, column_names
 from plantlog.session import new_run_dir
 from plantlog.sources.staging import stage
 from plantlog.sources.store import append_readings, read_readings, write_batch
-from plantlog.sources.tables import read_table, table_path
+from plantlog.sources.tables import read_table, table_exists
 
 
 @dataclass
@@ -101,7 +102,7 @@ def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str, batch: st
             samples = samples.join(repeated, "seq", "left_anti")
     ids = readings.select("id")
     keys = on_days(readings, days).select(*column_names(READINGS))
-    stored_here = _existing(spark, table_path(root, "readings"), READINGS)
+    stored_here = read_table(spark, root, "readings", with_partitions=True) if table_exists(spark, root, "readings") else None
     if stored_here is not None and batch is not None and "ingest_batch" in stored_here.columns:
         stored_here = stored_here.filter(F.col("ingest_batch") != batch)
     if stored_here is not None:
@@ -117,10 +118,7 @@ def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str, batch: st
         (outcomes.select("seq", "reason"), log),
     ]
     for frame, path in outputs:
-        if batch is None:
-            frame.write.mode("append").parquet(path)
-        else:
-            write_batch(frame, path, batch)
+        write_batch(frame, path, batch or f"load-{uuid.uuid4().hex[:12]}")
     return IngestRun(root, live, quarantine, counts, log)
 
 

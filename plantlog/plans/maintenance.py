@@ -1,6 +1,7 @@
 """Nightly maintenance jobs and the archive writers.
 
-A job reads the live table and the archive of a database and writes its
+``maintain_in_place`` purges and archives the stored tables of a database.
+The other jobs leave their input as it is: each reads the live table and the archive and writes its
 results into a new output folder: the archived rows are appended to the
 history table there first, then the new live table is written.  A crash
 in between leaves rows in both tables until the rerun, and loses none.
@@ -9,7 +10,7 @@ The deleted and moved counts go to ``maintenance_log.parquet`` beside them.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from plantlog.schemas import AS_OF, HISTORY, READINGS, column_names
 from plantlog.session import new_run_dir
 from plantlog.sources.staging import stage
 from plantlog.sources.store import append_readings, read_history, read_readings, write_history
-from plantlog.sources.tables import read_table, table_exists
+from plantlog.sources.tables import read_table, remove_readings, table_exists
 
 
 def _log(spark: SparkSession, root: str, operation: str, counts: DataFrame, as_of: datetime) -> None:
@@ -83,6 +84,30 @@ def maintenance_job(
     return deleted, moved
 
 
+def maintain_in_place(
+    spark: SparkSession, root: str, as_of: datetime = AS_OF, days_to_keep: int = 30, days_old: int = 7
+) -> tuple[int, int]:
+    """Purge, then archive, the live table stored at ``root``. Returns the purge and archive counts.
+
+    Archived rows are appended to the stored history first; then the audit row is written
+    and the old live rows are noted as removed.  No stored file is rewritten, so the cost
+    follows the rows that leave, not the size of the table.  A run stopped before its last step loses
+    nothing; the next one archives those rows again, and ``dedupe_in_place`` removes the copies.
+    """
+    live = read_readings(spark, root)
+    audit = stage(lifecycle.purge_readings(live, as_of, days_to_keep).audit, "purge-audit")
+    noted = audit.first()
+    cutoff = as_of - timedelta(days=days_old)
+    leaving = live.filter(F.col("reading_date") <= F.lit(cutoff.date())).filter(~lifecycle.older_than(as_of - timedelta(days=days_to_keep)))
+    moved = _write_counted(lifecycle.archive_readings(leaving, read_history(spark, root), as_of, days_old).moved, root)
+    append_readings(audit, root)
+    remove_readings(spark, root, max(cutoff, as_of - timedelta(days=days_to_keep)), noted["id"] - 1)
+    deleted = int(noted["value"])
+    counts = spark.createDataFrame([("purge", deleted), ("archive", moved)], "operation STRING, row_count BIGINT")
+    counts.withColumn("as_of", ntz(as_of)).write.mode("append").parquet(f"{root}/maintenance_log.parquet")
+    return deleted, moved
+
+
 def purge_readings(spark: SparkSession, db: str) -> DataFrame:
     """The live table after a 30-day purge, with its audit row."""
     root = new_run_dir(spark, "purge")

@@ -30,6 +30,8 @@ def with_reading_date(readings: DataFrame) -> DataFrame:
 def append_readings(readings: DataFrame, root: str, batch: str | None = None) -> str:
     """Append rows to the live table of the database at ``root``; no key is checked.
 
+    Their ids must be above every stored one, as those of all ingest jobs are.
+
     With ``batch`` the rows replace whatever an earlier attempt of that batch
     wrote, so writing a batch again leaves the table as one write would.  A table
     that holds rows outside day folders is refused, since Spark would no
@@ -44,12 +46,12 @@ def append_readings(readings: DataFrame, root: str, batch: str | None = None) ->
     return path
 
 
-def has_rows_outside_days(spark, root: str) -> bool:
-    """True if the live table exists with rows but without day folders."""
-    if not table_exists(spark, root, "readings"):
+def has_rows_outside_days(spark, root: str, table: str = "readings", day: str = "reading_date") -> bool:
+    """True if the table exists with rows but without the folders of its column ``day``."""
+    if not table_exists(spark, root, table):
         return False
-    stored = read_table(spark, root, "readings", with_partitions=True)
-    return "reading_date" not in stored.columns and not stored.isEmpty()
+    stored = read_table(spark, root, table, with_partitions=True)
+    return day not in stored.columns and not stored.isEmpty()
 
 
 def write_batch(rows: DataFrame, path: str, batch: str, partitions: list[str] | None = None) -> None:
@@ -75,6 +77,8 @@ def write_history(history: DataFrame, root: str, mode: str = "append") -> str:
     the table as one write would.
     """
     path = table_path(root, "history")
+    if has_rows_outside_days(history.sparkSession, root, "history", "archive_year"):
+        raise ValueError(f"{path} is not partitioned by year and day: write its rows to a new database with write_history first")
     writer = (
         with_archive_year(history)
         .repartitionByRange("archive_year", "archive_date", "node_id", "timestamp")
