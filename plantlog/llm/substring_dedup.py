@@ -2,7 +2,9 @@
 
 A gear hash rolls over the bytes of a text.  A chunk ends at a word whose hash
 is smaller than those of the words around it, so a passage falls into the same
-chunks wherever it stands, whatever was inserted before it.  Chunks are
+chunks wherever it stands, whatever was inserted before it.  Where a word or a
+short phrase repeats, each repeat is a chunk, numbered within its run, so a long
+run matches another long one but not a few stray repeats.  Chunks are
 matched by digest.  Every document but the one with the smallest id loses the
 chunks it shares, where they form a run of enough words to be a passage.
 """
@@ -29,6 +31,8 @@ WORDS_AROUND = 3
 UNSPACED_BYTES = 64
 GEAR = np.random.default_rng(20).integers(1, 1 << 32, 256, dtype=np.uint32)
 GEAR[0] = 0  # nothing is carried from one text into the next
+# Added to a chunk's digest for each time it came before in a run of repeats.
+REPEAT_STEP = np.int64(0x1E3779B97F4A7C15)
 
 # Marks for repeated chunks: a table of at most so many rows of 64 marks, which every task gets.
 MARK_ROWS = 1 << 20
@@ -48,7 +52,24 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def chunk_texts(texts: list[str]) -> tuple[np.ndarray, ...]:
+def repeat_numbers(owner: np.ndarray, digests: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
+    """How often the phrase of up to ``WORDS_AROUND`` words that ends with each chunk came just before.
+
+    Counted until the repeats make up ``min_words``: from there on, longer runs hold nothing new.
+    """
+    numbers, at = np.zeros(len(owner), np.int64), np.arange(len(owner))
+    total = np.concatenate([[0], np.cumsum(words)])
+    for period in range(1, min(WORDS_AROUND, len(owner) - 1) + 1):
+        length = total[period + 1:] - total[1:-period]
+        again = np.zeros(len(owner), bool)
+        again[period:] = (owner[period:] == owner[:-period]) & (digests[period:] == digests[:-period]).all(axis=1) & (length <= WORDS_AROUND)
+        streak = at - np.maximum.accumulate(np.where(again, -1, at))
+        most = -(-min_words // np.maximum(length, 1)) - 1
+        numbers[period:] = np.maximum(numbers[period:], np.minimum(-(-streak[period:] // period), most))
+    return numbers
+
+
+def chunk_texts(texts: list[str], min_words: int = 20) -> tuple[np.ndarray, ...]:
     """Chunks of the texts: text number, digest (two halves), first and end character, words."""
     parts = [t.encode() for t in texts]
     gap = bytes(WINDOW_BYTES)
@@ -70,10 +91,11 @@ def chunk_texts(texts: list[str]) -> tuple[np.ndarray, ...]:
     text = np.searchsorted(ends, words, side="right")
     inside = (words >= starts[np.minimum(text, len(texts) - 1)]) & (text < len(texts))
     words, text = words[inside], text[inside]
-    value, least = h[words], np.ones(len(words), bool)
+    value, least, spaced = h[words], np.ones(len(words), bool), space[words]
     for k in range(1, WORDS_AROUND + 1):
         same = text[k:] == text[:-k]
-        least[k:] &= ~same | (value[k:] < value[:-k])
+        # Equal hashes are repeats: each ends a chunk, else a run of them would have no end of its own.
+        least[k:] &= ~same | (value[k:] < value[:-k]) | (spaced[k:] & (value[k:] == value[:-k]))
         least[:-k] &= ~same | (value[:-k] <= value[k:])
     # The end of a text ends its last chunk.
     full = np.flatnonzero(sizes)
@@ -92,15 +114,16 @@ def chunk_texts(texts: list[str]) -> tuple[np.ndarray, ...]:
     digests = np.frombuffer(b"".join([digest(joined[a:b]) for a, b in zip(begins.tolist(), stops.tolist())]), ">i8").reshape(-1, 2)
     base = characters[starts[owner]]
     ended = (stops == ends[owner]) & ~word_end[stops - 1]  # the last word has no space after it
-    return (owner, digests[:, 0], digests[:, 1], characters[begins] - base, characters[stops] - base,
-            count[stops] - count[begins] + ended)
+    held = count[stops] - count[begins] + ended
+    low = digests[:, 1] + repeat_numbers(owner, digests, held, min_words) * REPEAT_STEP
+    return owner, digests[:, 0], low, characters[begins] - base, characters[stops] - base, held
 
 
-def chunks(docs: DataFrame) -> DataFrame:
+def chunks(docs: DataFrame, min_words: int) -> DataFrame:
     """The chunks of every ``(id, version, text)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            owner, high, low, start, stop, words = chunk_texts(texts_of(batch))
+            owner, high, low, start, stop, words = chunk_texts(texts_of(batch), min_words)
             rows = pa.array(owner)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(rows), batch.column("version").take(rows), pa.array(high.astype(np.int64)),
@@ -126,7 +149,7 @@ def maybe_repeated(pieces: DataFrame, repeated: DataFrame) -> DataFrame:
 def shared_passages(docs: DataFrame, min_words: int) -> DataFrame:
     """``(id, version, passages)``: the runs of shared chunks each document loses, by character."""
     digest = ["digest_high", "digest_low"]
-    pieces = stage(chunks(docs), "chunks")
+    pieces = stage(chunks(docs, min_words), "chunks")
     repeated = stage(
         pieces.groupBy(*digest).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
         .where("first_id < last_id").select(*digest, "first_id"), "repeated-chunks",

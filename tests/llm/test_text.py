@@ -102,6 +102,21 @@ def test_shared_passages_are_cut_but_for_the_first(spark):
     assert substring_dedup.drop_shared_passages(table(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("phrase", ["of ", "so on ", "one two three ", "incomprehensibilities incomprehensibilities a "])
+def test_runs_of_a_repeated_phrase_are_shared_passages(spark, phrase):
+    def text(i, n):
+        return f"{words(100 + i, 30)} {phrase * n}{words(200 + i, 30)}"
+
+    rows = [(1, text(1, 60), "a"), (2, text(2, 60), "a"), (3, text(3, 200), "a")]
+    got = {r["doc_id"]: r["text"] for r in substring_dedup.drop_shared_passages(table(spark, rows)).collect()}
+    assert got[1] == rows[0][1]
+    for i in (2, 3):
+        assert got[i].count(phrase) < 20 and got[i].startswith(words(100 + i, 30)) and got[i].endswith(words(200 + i, 30))
+    # The first text has too few repeats to hold a passage of the second.
+    few = [(1, text(1, 12 // len(phrase.split())), "a"), (2, text(2, 100), "a")]
+    assert {r["doc_id"]: r["text"] for r in substring_dedup.drop_shared_passages(table(spark, few)).collect()} == {i: t for i, t, _ in few}
+
+
 def test_chunks_cover_the_text_and_survive_insertions():
     texts = [words(7, 500), "new words first " + words(7, 500), "漢字" * 2000, "", "same " * 300]
     owner, high, low, start, stop, _ = substring_dedup.chunk_texts(texts)
