@@ -53,24 +53,28 @@ def _bits(values: pd.Series) -> list[int]:
 
 
 def pack(
-    docs: DataFrame, capacity: int = 8192, with_text: bool = False, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
+    docs: DataFrame, capacity: int = 8192, with_text: bool = False, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    copies_col: str | None = None, length_col: str | None = None,
 ) -> DataFrame:
     """Place every document in bins of ``capacity`` characters.
 
     A longer document is cut into pieces of ``capacity`` and a rest.  One row
     per piece: the id column, ``part`` (from 0), ``start`` and ``length`` in characters,
     ``bin_id``, ``position`` within the bin from 0, and with ``with_text`` the
-    piece's ``text``.  Equal texts are copies and never share a bin; nor do two pieces of one
-    source.  A null source conflicts with nothing.  A null or empty text is one piece of
+    piece's ``text``.  Copies never share a bin; nor do two pieces of one
+    source.  Equal texts are copies, or with ``copies_col`` the rows with one value there, such as
+    a group of near copies.  A null source or group conflicts with nothing.  ``length_col`` has the
+    lengths of texts if these are not at hand; it needs ``copies_col`` and no ``with_text``.  A null or empty text is one piece of
     length 0.  Rows that repeat an id are each placed.  An empty table gives an empty result.
     """
-    size = F.coalesce(F.length(text_col), F.lit(0))
+    size = F.coalesce(F.length(text_col) if length_col is None else F.col(length_col), F.lit(0))
     parts = F.greatest(F.ceil(size / capacity), F.lit(1)).cast("int")
     sets = max(1, -(-(docs.agg(F.sum(parts)).first()[0] or 0) // SET_ROWS))
     start = F.col("part") * capacity
+    copies = F.xxhash64(text_col) if copies_col is None else F.col(copies_col)
     columns = [F.substring("text", start + 1, F.lit(capacity)).alias("text")] if with_text else []
     pieces = (
-        docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.when(size > 0, F.xxhash64(text_col)).alias("copies"),
+        docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.when(size > 0, copies).alias("copies"),
                     size.alias("size"), *([F.col(text_col).alias("text")] if with_text else []), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
         .select("id", "source", "copies", "part", start.alias("start"), F.least(F.col("size") - start, F.lit(capacity)).alias("length"), *columns)
         .withColumn("set", F.pmod(F.xxhash64("id", "part"), F.lit(sets)))

@@ -24,8 +24,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document stands in training sequences of 8,192 characters."""
-    return packing.pack(_table(spark, folder, "documents"))
+    """Where each document stands in training sequences of 8,192 characters, none with two near copies."""
+    docs, groups, key = simhash.keyed_groups(_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    sized = docs.select(key, "doc_id", "source", F.length("text").alias("length"))  # texts stay out of the join
+    return packing.pack(sized.join(groups, key), copies_col="component_id", length_col="length")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

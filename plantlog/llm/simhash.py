@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from plantlog.llm.batches import text_slices, texts_of, whole_groups
 from plantlog.llm.blocks import pair_blocks
+from plantlog.llm.columns import free_names
 from plantlog.llm.components import connected_components, merge_labels
 from plantlog.sources.staging import stage
 
@@ -156,3 +157,13 @@ def simhash_groups(docs: DataFrame, words: int = 4, bits: int = 4, id_col: str =
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.coalesce("component_id", "id").alias("component_id"),
     )
+
+
+def keyed_groups(docs: DataFrame, words: int = 4, bits: int = 4, text_col: str = "text") -> tuple[DataFrame, DataFrame, str]:
+    """Groups by row instead of by id, for tables whose ids may repeat or be null.
+
+    Returns ``docs`` stored with a key for each row, the ``component_id`` of each key, and the name of the key.
+    """
+    (key,) = free_names(docs, "row_key")
+    keyed = stage(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    return keyed, simhash_groups(keyed, words, bits, key, text_col).select(key, "component_id"), key

@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 import xxhash
 
-from plantlog.llm import byte_bpe, packing, secret_scan, simhash, substring_dedup, toxicity
+from plantlog.llm import byte_bpe, packing, queries, secret_scan, simhash, substring_dedup, toxicity
 
 DOCS = "doc_id long, text string, source string, id string, size int, whole_text string"
 
@@ -187,3 +187,14 @@ def test_toxicity_ignores_the_group_that_is_named(spark):
     assert abs(got[2000]["score"] - got[2001]["score"]) < 0.1
     untrained = toxicity.train(docs, marks.limit(0))
     assert toxicity.score_toxicity(docs.limit(0), untrained).collect() == []
+
+
+def test_packed_documents_keep_near_copies_apart(spark, scratch):
+    base = words(2, 400).split()
+    near = [(100 + i, " ".join([*base[:i * 7], "changed", *base[i * 7 + 1:]]), f"s{i}") for i in range(40)]
+    docs = table(spark, [*ODD, *near])
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    group = {r["doc_id"]: r["component_id"] for r in simhash.simhash_groups(docs).collect()}
+    got = queries.packed_documents(spark, scratch).where("doc_id >= 100").collect()
+    placed = [(r["bin_id"], group[r["doc_id"]]) for r in got]
+    assert len({group[i] for i, _, _ in near}) < 10 and len(placed) == len(near) == len(set(placed))
