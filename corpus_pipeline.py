@@ -28,10 +28,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, that with the smallest id."""
-    groups = simhash.simhash_groups(docs, words=4, bits=4)
-    extra = stage(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(extra, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one row of each group of near copies, that with the smallest id; a null id comes last."""
+    keyed, groups, key = simhash.keyed_groups(docs, words=4, bits=4)
+    named = stage(groups.join(keyed.select(key, "doc_id"), key), "near-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))
+    kept = stage(
+        named.groupBy("component_id").agg(first[key].alias("kept"), F.count(F.lit(1)).alias("size")).where("size > 1"), "kept-documents"
+    )
+    extra = stage(named.join(kept, "component_id").where(F.col(key) != F.col("kept")).select(key), "near-copies")
+    return keyed.join(extra, key, "left_anti").select(*COLUMNS)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -108,7 +108,7 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Replace every secret in the text by ``[SECRET]``, or ``[EXAMPLE]`` if its value is widely copied.
 
     Returns all rows and columns.  Overlapping spans get one mark, that of the
-    first.  Null texts and rows with a null id stay as they are.
+    first.  Null texts stay as they are.
     """
     owner, hashed, spans = free_names(docs, "secret_owner", "secret_text", "secret_spans")
     found = scan_secrets(docs, id_col=id_col, text_col=text_col, **settings)
@@ -127,5 +127,5 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
         lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
     )
-    joined = docs.join(found, (F.col(id_col) == F.col(owner)) & (F.xxhash64(text_col) == F.col(hashed)), "left")
+    joined = docs.join(found, F.col(id_col).eqNullSafe(F.col(owner)) & (F.xxhash64(text_col) == F.col(hashed)), "left")
     return joined.withColumn(text_col, F.when(F.col(spans).isNull(), text).otherwise(masked)).select(*docs.columns)

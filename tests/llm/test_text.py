@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 import xxhash
 
+import corpus_pipeline
 from plantlog.llm import byte_bpe, packing, queries, secret_scan, simhash, substring_dedup, toxicity
 
 DOCS = "doc_id long, text string, source string, id string, size int, whole_text string"
@@ -142,6 +143,8 @@ def test_secrets_and_their_owners(spark):
     masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(table(spark, rows)).collect()}
     assert masked[21] == "key [EXAMPLE] end" and masked[30].startswith('[SECRET]" token: abc') and masked[1] is None
     assert len(secret_scan.mask_secrets(table(spark, rows)).collect()) == len(rows)
+    unnamed = table(spark, [(None, f"key {KEY} end", "a"), (None, "no key", "a")])
+    assert sorted(r["text"] for r in secret_scan.mask_secrets(unnamed).collect()) == ["key [SECRET] end", "no key"]
     assert secret_scan.scan_secrets(table(spark, [])).collect() == []
 
 
@@ -198,3 +201,11 @@ def test_packed_documents_keep_near_copies_apart(spark, scratch):
     got = queries.packed_documents(spark, scratch).where("doc_id >= 100").collect()
     placed = [(r["bin_id"], group[r["doc_id"]]) for r in got]
     assert len({group[i] for i, _, _ in near}) < 10 and len(placed) == len(near) == len(set(placed))
+
+
+def test_near_copies_are_dropped_by_row(spark):
+    copied, own, twice, unnamed = (words(i, 200) for i in range(40, 44))
+    rows = [(2, copied), (5, copied), (5, own), (7, twice), (7, twice), (None, unnamed), (None, unnamed), (None, copied)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(2, copied), (5, own), (7, twice), (None, unnamed)], key=str)
