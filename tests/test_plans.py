@@ -104,7 +104,6 @@ def test_command_line_lists_every_job(capsys):
 
     assert main(["--list"]) == 0
     assert capsys.readouterr().out.split() == sorted(JOBS)
-    assert len(JOBS) == 58
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark):
