@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlog.llm import byte_bpe, near_vectors, packing, secret_scan, simhash, substring_dedup, top_k, toxicity, url_filter, warc
+from plantlog.llm import (
+    byte_bpe, line_dedup, near_vectors, packing, secret_scan, simhash, substring_dedup, token_alignment, top_k, toxicity, url_filter,
+    warc, whitening,
+)
+from plantlog.llm.vectors import is_finite
 from plantlog.session import new_run_dir
 
 SITES = [
@@ -108,3 +112,34 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages and list what the archives hold."""
     return warc.archive_pages(_table(spark, folder, "pages"), new_run_dir(spark, "web-archives"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How far two tokenisers agree on each document, and how usual the id pairs are that link them."""
+    byte_level, pieces = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.align(_table(spark, folder, "documents"), byte_level, pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because others have them too, and a digest of what is left."""
+    left = line_dedup.drop_common_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings in steps of 1/64, whitened: a row for each vector and component.
+
+    ``deviation`` is null where 64 bits cannot hold it.
+    """
+    fine = _table(spark, folder, "embeddings").where(is_finite("embedding"))
+    limit = float(1 << 50)
+    steps = F.transform("embedding", lambda c: F.floor(F.greatest(F.least(c.cast("double") * 64, F.lit(limit)), F.lit(-limit))) + 1_000_000)
+    found = whitening.whiten(fine.select("vec_id", steps.alias("steps")), "steps")
+    parts = found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part"))
+    return parts.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "part.whitened", "part.explained", "identity_error",
+    )
