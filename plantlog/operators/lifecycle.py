@@ -35,6 +35,20 @@ class Purge:
     audit: DataFrame  # the audit row alone
 
 
+def audit_row(totals: DataFrame, at: datetime) -> DataFrame:
+    """The reading that records a purge, from one row: ``deleted`` and ``top``, the highest id so far."""
+    audit = totals.select(
+        (F.coalesce(F.col("top"), F.lit(0)) + 1).cast("bigint").alias("id"),
+        F.lit("system").alias("node_id"),
+        F.lit("data_cleanup").alias("display_name"),
+        F.col("deleted").cast("string").alias("value"),
+        F.lit("Integer").alias("data_type"),
+        ntz(at).alias("timestamp"),
+        F.lit("Good").alias("quality"),
+    )
+    return conform(audit, "readings")
+
+
 def purge_readings(readings: DataFrame, as_of: datetime | str, days_to_keep: int = 30) -> Purge:
     """Delete rows older than ``as_of - days_to_keep`` and append an audit reading.
 
@@ -44,17 +58,8 @@ def purge_readings(readings: DataFrame, as_of: datetime | str, days_to_keep: int
     """
     at = as_datetime(as_of)
     expired = older_than(at - timedelta(days=days_to_keep))
-    totals = readings.agg(F.count_if(expired).alias("deleted"), F.max("id").alias("_max_id"))
-    audit = totals.select(
-        (F.coalesce(F.col("_max_id"), F.lit(0)) + 1).cast("bigint").alias("id"),
-        F.lit("system").alias("node_id"),
-        F.lit("data_cleanup").alias("display_name"),
-        F.col("deleted").cast("string").alias("value"),
-        F.lit("Integer").alias("data_type"),
-        ntz(at).alias("timestamp"),
-        F.lit("Good").alias("quality"),
-    )
-    audit = conform(audit, "readings")
+    totals = readings.agg(F.count_if(expired).alias("deleted"), F.max("id").alias("top"))
+    audit = audit_row(totals, at)
     live = conform(readings.filter(~expired), "readings").unionByName(audit)
     return Purge(live, totals.select("deleted"), audit)
 

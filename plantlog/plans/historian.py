@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,21 +27,30 @@ class DayCounts:
     archived: int
 
 
-def run_day(samples: DataFrame, stream: DataFrame, root: str, as_of: datetime = AS_OF) -> DayCounts:
+def run_day(samples: DataFrame, stream: DataFrame, root: str, as_of: datetime = AS_OF, start: int = 0) -> DayCounts:
     """Load ``samples``, then what ``stream`` delivers, into the live table at ``root``, then purge and archive there.
 
-    Rejects go to the quarantine with their reason.  Samples that were delivered
+    The stream is stored in arrival order from the number after ``start`` on, whatever the order of its files.  Rejects go to the quarantine with their reason.  Samples that were delivered
     before, on an earlier day too, are skipped.
     """
     spark = samples.sparkSession
     none = empty_table(spark, "readings")
-    before = read_table(spark, root, "readings").count()
+    before = _stored_so_far(spark, root)
     run_ingest(samples, none, root)
-    jobs.collect_stream(stream, none, root, f"{root}/_checkpoint").query.awaitTermination()
-    stored = read_table(spark, root, "readings").count() - before
+    jobs.collect_stream(stream, none, root, f"{root}/_checkpoint", start=start).query.awaitTermination()
+    jobs.give_up_gaps(spark, none, root, start)
+    stored = _stored_so_far(spark, root) - before
     return DayCounts(stored, *maintain_in_place(spark, root, as_of))
 
 
+def _stored_so_far(spark: SparkSession, root: str) -> int:
+    """How many samples all ingests together have stored, from their own counts."""
+    try:
+        return jobs.summed_counts(spark, root).first()["stored"]
+    except AnalysisException:
+        return 0
+
+
 def stored_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every row of the live table and the archive, with the table it is in as ``source``."""
     live, history = (
@@ -50,19 +60,18 @@ def stored_rows(spark: SparkSession, root: str) -> DataFrame:
     return live.unionByName(history)
 
 
-def run_historian(spark: SparkSession, db: str) -> DataFrame:
+def run_historian(spark: SparkSession, db: str, files_per_trigger: int = 1000) -> DataFrame:
     """Both stored tables after a day that starts with those of ``db`` and loads its landed samples.
 
-    The batch load takes the lower half of the arrival numbers.  The stream takes
-    the rest in one micro-batch, so the order of the landed files does not matter.
+    The batch load takes the lower half of the arrival numbers and the stream the rest.
     """
     root = new_run_dir(spark, "historian")
     append_readings(read_table(spark, db, "readings"), root)
     write_history(read_table(spark, db, "history"), root)
     samples = read_table(spark, db, "raw_samples")
     middle = samples.agg(F.floor((F.min("seq") + F.max("seq")) / 2)).first()[0] or 0
-    stream = jobs.landed_table(spark, db, "raw_samples", files_per_trigger=2**31 - 1)
-    run_day(samples.where(F.col("seq") <= middle), stream.where(F.col("seq") > middle), root)
+    stream = jobs.landed_table(spark, db, "raw_samples", files_per_trigger=files_per_trigger)
+    run_day(samples.where(F.col("seq") <= middle), stream.where(F.col("seq") > middle), root, start=middle)
     return stored_rows(spark, root)
 
 

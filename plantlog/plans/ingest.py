@@ -14,15 +14,16 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plantlog.operators import ingest
 from plantlog.schemas import READINGS, column_names
 from plantlog.session import new_run_dir
 from plantlog.sources.staging import stage
-from plantlog.sources.store import append_readings, read_readings, write_batch
+from plantlog.sources.store import append_readings, highest_id, read_readings, write_batch
 from plantlog.sources.tables import read_table, table_exists
+from plantlog.sources.versions import plain_batch
 
 
 @dataclass
@@ -74,13 +75,16 @@ def on_days(readings: DataFrame, days: list[date]) -> DataFrame:
     return kept.filter(F.to_date(ts).isin(days))
 
 
-def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str, batch: str | None = None) -> IngestRun:
+def run_ingest(
+    samples: DataFrame, readings: DataFrame, out_root: str, batch: str | None = None, after_id: int | None = None
+) -> IngestRun:
     """Classify, append the stored samples under ``out_root`` and quarantine the rest.
 
     ``readings`` are the stored rows keys are checked against, together with
     any live rows already under ``out_root``; only the days the batch was
     collected on are read, and only the log entries within the batch's
-    ``seq`` range.  The store keeps a log of every ``seq`` it has
+    ``seq`` range.  New ids lie above ``after_id``, the highest id of ``readings`` (looked up if not
+    given), and above those noted for the live table.  The store keeps a log of every ``seq`` it has
     classified; samples in it are skipped, so a rerun stores nothing more,
     even samples without a time, whose keys never conflict.
 
@@ -100,21 +104,24 @@ def run_ingest(samples: DataFrame, readings: DataFrame, out_root: str, batch: st
         if low is not None:
             repeated = seen.filter(F.col("seq").between(low, high)).select("seq")
             samples = samples.join(repeated, "seq", "left_anti")
-    ids = readings.select("id")
     keys = on_days(readings, days).select(*column_names(READINGS))
     stored_here = read_table(spark, root, "readings", with_partitions=True) if table_exists(spark, root, "readings") else None
     if stored_here is not None and batch is not None and "ingest_batch" in stored_here.columns:
-        stored_here = stored_here.filter(F.col("ingest_batch") != batch)
+        stored_here = stored_here.filter(plain_batch() != batch)
     if stored_here is not None:
-        ids = ids.unionByName(stored_here.select("id"))
         keys = keys.unionByName(on_days(stored_here, days).select(*column_names(READINGS)))
-    outcomes = stage(ingest.classify_samples(samples, keys, ids), "ingest-outcomes")
-    live = append_readings(ingest.stored_readings(outcomes), root, batch)
+    if after_id is None:
+        after_id = readings.agg(F.max("id")).first()[0] or 0
+    after_id = max(after_id, highest_id(spark, root, "readings", but=batch))
+    ids = spark.createDataFrame([(after_id,)], "id BIGINT")
+    counted = Observation()
+    outcomes = stage(ingest.classify_samples(samples, keys, ids).observe(counted, *ingest.count_columns()), "ingest-outcomes")
+    live = append_readings(ingest.stored_readings(outcomes), root, batch, after_id + 1 + (high or 0) - (low or 0))
     quarantine = f"{root}/quarantine.parquet"
     counts = f"{root}/ingest_counts.parquet"
     outputs = [
         (ingest.ingest_rejects(outcomes), quarantine),
-        (ingest.ingest_counts(outcomes), counts),
+        (spark.createDataFrame([Row(**counted.get)], ingest.COUNTS).coalesce(1), counts),
         (outcomes.select("seq", "reason"), log),
     ]
     for frame, path in outputs:

@@ -10,8 +10,10 @@ The deleted and moved counts go to ``maintenance_log.parquet`` beside them.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,12 @@ from plantlog.functions.timeutil import ntz
 from plantlog.operators import lifecycle
 from plantlog.schemas import AS_OF, HISTORY, READINGS, column_names
 from plantlog.session import new_run_dir
+from plantlog.sources import versions
 from plantlog.sources.staging import stage
-from plantlog.sources.store import append_readings, read_history, read_readings, write_history
-from plantlog.sources.tables import read_table, remove_readings, table_exists
+from plantlog.sources.store import append_readings, highest_id, read_history, read_readings, replace_days, write_batch, write_history
+from plantlog.sources.tables import read_table, table_exists
+
+STARTS = "job STRING, first_id BIGINT"
 
 
 def _log(spark: SparkSession, root: str, operation: str, counts: DataFrame, as_of: datetime) -> None:
@@ -40,13 +45,6 @@ def _live(spark: SparkSession, root: str) -> DataFrame:
     return read_readings(spark, root).select(*column_names(READINGS))
 
 
-def _write_counted(moved: DataFrame, root: str) -> int:
-    """Count the archived rows (a scan of the time column only), then append them to history."""
-    rows = moved.count()
-    write_history(moved, root)
-    return rows
-
-
 def purge_job(readings: DataFrame, root: str, as_of: datetime = AS_OF, days_to_keep: int = 30) -> int:
     """Purge into ``root``: log the count, then write the new live table. Returns the count."""
     spark = readings.sparkSession
@@ -63,7 +61,7 @@ def archive_job(readings: DataFrame, history: DataFrame, root: str, as_of: datet
     spark = readings.sparkSession
     _refuse_live_table(spark, root)
     result = lifecycle.archive_readings(readings, history, as_of, days_old)
-    moved = _write_counted(result.moved, root)
+    moved = write_history(result.moved, root)
     _log(spark, root, "archive", spark.createDataFrame([(moved,)], "moved BIGINT"), as_of)
     append_readings(result.live, root)
     return moved
@@ -77,34 +75,69 @@ def maintenance_job(
     _refuse_live_table(spark, root)
     result = lifecycle.daily_maintenance(readings, history, as_of, days_to_keep, days_old)
     deleted = result.deleted.first()["deleted"]
-    moved = _write_counted(result.moved, root)
+    moved = write_history(result.moved, root)
     counts = spark.createDataFrame([("purge", deleted), ("archive", moved)], "operation STRING, row_count BIGINT")
     counts.withColumn("as_of", ntz(as_of)).write.mode("append").parquet(f"{root}/maintenance_log.parquet")
     append_readings(result.live, root)
     return deleted, moved
 
 
+def _first_history_id(spark: SparkSession, root: str, job: str) -> tuple[int, bool]:
+    """The first id a job gives to archived rows, and whether an earlier attempt of it has begun to write them."""
+    path = f"{root}/maintenance_starts.parquet"
+    try:
+        begun = spark.read.schema(STARTS).parquet(path).where(F.col("job") == job).first()
+        if begun:
+            return begun["first_id"], True
+    except AnalysisException:
+        pass
+    first = highest_id(spark, root, "history") + 1
+    spark.createDataFrame([(job, first)], STARTS).coalesce(1).write.mode("append").parquet(path)
+    return first, False
+
+
 def maintain_in_place(
-    spark: SparkSession, root: str, as_of: datetime = AS_OF, days_to_keep: int = 30, days_old: int = 7
+    spark: SparkSession, root: str, as_of: datetime = AS_OF, days_to_keep: int = 30, days_old: int = 7, job: str | None = None
 ) -> tuple[int, int]:
     """Purge, then archive, the live table stored at ``root``. Returns the purge and archive counts.
 
-    Archived rows are appended to the stored history first; then the audit row is written
-    and the old live rows are noted as removed.  No stored file is rewritten, so the cost
-    follows the rows that leave, not the size of the table.  A run stopped before its last step loses
-    nothing; the next one archives those rows again, and ``dedupe_in_place`` removes the copies.
+    Only the days that lose rows are read.  Archived rows are appended to the stored history first,
+    then the audit row to the live table; last, the days that lost rows are replaced by what stays on
+    them, for all but the newest of them nothing.  A run that stops before that last step changes nothing that is live but for
+    the audit row, and a run with the same ``job`` goes on with it: it archives what is missing
+    and writes the audit row over.  A ``job`` that has finished is not repeated.
     """
-    live = read_readings(spark, root)
-    audit = stage(lifecycle.purge_readings(live, as_of, days_to_keep).audit, "purge-audit")
-    noted = audit.first()
-    cutoff = as_of - timedelta(days=days_old)
-    leaving = live.filter(F.col("reading_date") <= F.lit(cutoff.date())).filter(~lifecycle.older_than(as_of - timedelta(days=days_to_keep)))
-    moved = _write_counted(lifecycle.archive_readings(leaving, read_history(spark, root), as_of, days_old).moved, root)
-    append_readings(audit, root)
-    remove_readings(spark, root, max(cutoff, as_of - timedelta(days=days_to_keep)), noted["id"] - 1)
-    deleted = int(noted["value"])
+    job = job or f"maintenance-{uuid.uuid4().hex[:12]}"
+    if versions.finished(spark, root, job):
+        done = spark.read.parquet(f"{root}/maintenance_log.parquet").where(F.col("ingest_batch") == job)
+        counts = {r["operation"]: r["row_count"] for r in done.collect()}
+        return counts["purge"], counts["archive"]
+    purge_before, archive_before = as_of - timedelta(days=days_to_keep), as_of - timedelta(days=days_old)
+    leave_before = max(purge_before, archive_before)
+    last_day = (leave_before - timedelta(microseconds=1)).date()
+    touched = read_readings(spark, root).filter(F.col("reading_date") <= F.lit(last_day))
+    spans = touched.groupBy("reading_date").agg(
+        F.count_if(lifecycle.older_than(purge_before)).alias("purged"), F.min("id").alias("low"), F.max("id").alias("high")
+    ).collect()  # one row a day
+    deleted = sum(r["purged"] for r in spans)
+    moved = 0
+    first, begun = _first_history_id(spark, root, job)
+    leaving = touched.filter(~lifecycle.older_than(purge_before))
+    if spans:
+        before_first = spark.createDataFrame([(first - 1,)], "id BIGINT")
+        rows = lifecycle.archive_readings(leaving, before_first, as_of, days_old).moved
+        if begun:
+            there = read_history(spark, root).filter(F.col("id") >= first)
+            moved = there.count()
+            rows = rows.join(there.select("id"), "id", "left_anti")
+        moved += write_history(rows, root, highest=first + max(r["high"] for r in spans) - min(r["low"] for r in spans))
+    top = highest_id(spark, root, "readings", but=job)
+    audit = lifecycle.audit_row(spark.createDataFrame([(deleted, top)], "deleted BIGINT, top BIGINT"), as_of)
+    append_readings(audit, root, job, top + 1)
     counts = spark.createDataFrame([("purge", deleted), ("archive", moved)], "operation STRING, row_count BIGINT")
-    counts.withColumn("as_of", ntz(as_of)).write.mode("append").parquet(f"{root}/maintenance_log.parquet")
+    write_batch(counts.withColumn("as_of", ntz(as_of)).coalesce(1), f"{root}/maintenance_log.parquet", job)
+    stay = touched.filter(F.col("reading_date") == F.lit(last_day)).filter(~lifecycle.older_than(leave_before))
+    replace_days([r["reading_date"] for r in spans] or [last_day], stay, root, job)
     return deleted, moved
 
 

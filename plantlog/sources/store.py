@@ -11,15 +11,21 @@ sorted files rather than one file per task.
 
 Every append to the live table, from a batch job or a micro-batch, goes to
 ``ingest_batch=<name>`` within the day, so all writers share one table.
+
+Each write first notes the highest id it may use in ``highest_ids.parquet``, so the next
+writer need not search the whole table for it.  One writer at a time appends to a table.
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from plantlog.sources import versions
 from plantlog.sources.tables import conform, read_table, table_exists, table_path
 
 
@@ -27,25 +33,64 @@ def with_reading_date(readings: DataFrame) -> DataFrame:
     return conform(readings, "readings").withColumn("reading_date", F.to_date("timestamp"))
 
 
-def append_readings(readings: DataFrame, root: str, batch: str | None = None) -> str:
+def append_readings(readings: DataFrame, root: str, batch: str | None = None, highest: int | None = None) -> str:
     """Append rows to the live table of the database at ``root``; no key is checked.
 
     Their ids must be above every stored one, as those of all ingest jobs are.
+    ``highest`` is the largest id they may have, if it is known; otherwise it is looked up.
 
     With ``batch`` the rows replace whatever an earlier attempt of that batch
     wrote, so writing a batch again leaves the table as one write would.  A table
     that holds rows outside day folders is refused, since Spark would no
     longer read those rows once day folders stand beside them.
     """
-    path = table_path(root, "readings")
-    if has_rows_outside_days(readings.sparkSession, root):
+    spark, path = readings.sparkSession, table_path(root, "readings")
+    if has_rows_outside_days(spark, root):
         raise ValueError(f"{path} is not partitioned by day: write its rows to a new database with append_readings first")
+    batch = batch or f"load-{uuid.uuid4().hex[:12]}"
+    note_highest_id(readings, root, "readings", batch, highest)
     by = ["reading_date", "node_id", "timestamp"]
     rows = with_reading_date(readings).repartitionByRange(*by).sortWithinPartitions(*by)
-    write_batch(rows, path, batch or f"load-{uuid.uuid4().hex[:12]}", ["reading_date"])
+    write_batch(rows, path, versions.batch_name(versions.current(spark, root), batch), ["reading_date"])
     return path
 
 
+def replace_days(days: list[date | None], rows: DataFrame, root: str, job: str, by: list[str] | None = None) -> None:
+    """Make ``rows``, which keep their ids, all that the live table has on ``days``.
+
+    Readers see the old rows until the last step and the new ones from then on, so a run that
+    stops before leaves the table as it was.  ``by`` is what rows are laid out by within a day.
+    """
+    version = versions.new_version()
+    by = ["reading_date", *(by or ["node_id", "timestamp"])]
+    laid_out = with_reading_date(rows).repartitionByRange(*by).sortWithinPartitions(*by)
+    write_batch(laid_out, table_path(root, "readings"), f"{versions.prefix(version)}{job}", ["reading_date"])
+    versions.publish(rows.sparkSession, root, days, version, job)
+
+
+def note_highest_id(rows: DataFrame, root: str, table: str, batch: str, highest: int | None = None) -> None:
+    """Note the largest id that a write will use, before it starts."""
+    if highest is None:
+        highest = rows.agg(F.max("id")).first()[0]
+    if highest is not None:
+        note = rows.sparkSession.createDataFrame([(table, highest)], "table STRING, up_to BIGINT").coalesce(1)
+        write_batch(note, table_path(root, "highest_ids"), batch)
+
+
+def highest_id(spark: SparkSession, root: str, table: str, but: str | None = None) -> int:
+    """An id that no row of the stored table is above; what the batch ``but`` wrote does not count."""
+    try:
+        notes = spark.read.schema("table STRING, up_to BIGINT, ingest_batch STRING").parquet(table_path(root, "highest_ids"))
+        noted = notes.where((F.col("table") == table) & (F.col("ingest_batch") != (but or ""))).agg(F.max("up_to"), F.count("up_to")).first()
+        if noted[1]:
+            return noted[0]
+        if not notes.where(F.col("table") == table).isEmpty():
+            return 0
+    except AnalysisException:
+        pass
+    return read_table(spark, root, table).agg(F.max("id")).first()[0] or 0 if table_exists(spark, root, table) else 0
+
+
 def has_rows_outside_days(spark, root: str, table: str = "readings", day: str = "reading_date") -> bool:
     """True if the table exists with rows but without the folders of its column ``day``."""
     if not table_exists(spark, root, table):
@@ -54,10 +99,10 @@ def has_rows_outside_days(spark, root: str, table: str = "readings", day: str =
     return day not in stored.columns and not stored.isEmpty()
 
 
-def write_batch(rows: DataFrame, path: str, batch: str, partitions: list[str] | None = None) -> None:
+def write_batch(rows: DataFrame, path: str, batch: str | Column, partitions: list[str] | None = None) -> None:
     """Write one batch's rows under ``ingest_batch=<batch>``, replacing an earlier attempt's."""
     (
-        rows.withColumn("ingest_batch", F.lit(batch))
+        rows.withColumn("ingest_batch", batch if isinstance(batch, Column) else F.lit(batch))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*(partitions or []), "ingest_batch")
@@ -69,8 +114,8 @@ def with_archive_year(history: DataFrame) -> DataFrame:
     return conform(history, "history").withColumn("archive_year", F.year("archive_date"))
 
 
-def write_history(history: DataFrame, root: str, mode: str = "append") -> str:
-    """Write archived rows by year and day; any year gets its partition on demand.
+def write_history(history: DataFrame, root: str, mode: str = "append", highest: int | None = None) -> int:
+    """Write archived rows by year and day; any year gets its partition on demand.  Returns their number.
 
     ``mode="overwrite"`` replaces only the days present in ``history``
     (dynamic partition overwrite), so rewriting a set of days twice leaves
@@ -79,17 +124,21 @@ def write_history(history: DataFrame, root: str, mode: str = "append") -> str:
     path = table_path(root, "history")
     if has_rows_outside_days(history.sparkSession, root, "history", "archive_year"):
         raise ValueError(f"{path} is not partitioned by year and day: write its rows to a new database with write_history first")
+    if mode == "append":
+        note_highest_id(history, root, "history", f"history-{uuid.uuid4().hex[:12]}", highest)
+    written = Observation()
     writer = (
         with_archive_year(history)
         .repartitionByRange("archive_year", "archive_date", "node_id", "timestamp")
         .sortWithinPartitions("archive_year", "archive_date", "node_id", "timestamp")
+        .observe(written, F.count(F.lit(1)).alias("rows"))  # last, as choosing the ranges reads the rows once more
         .write.mode(mode)
         .partitionBy("archive_year", "archive_date")
     )
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-    return path
+    return written.get["rows"]
 
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "append") -> str:

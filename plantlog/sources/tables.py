@@ -5,27 +5,18 @@ file or a folder of part files (partitioned tables are folders).  Every table
 is read with its declared schema; a readings table in the narrow seven-column
 form reads as the full thirteen columns with the rest null.
 
-Live readings are removed by a note instead of by rewriting files: a row of
-``removed_readings.parquet`` says that readings before a time, with ids up to the highest one of
-that moment, are gone.  Later arrivals have higher ids, so they stay however
-old they are.
+Days of the live table are replaced as :mod:`plantlog.sources.versions` says; reads
+leave out the folders that were replaced.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlog import schemas
-
-REMOVED = "before TIMESTAMP_NTZ, up_to_id BIGINT"
-
-
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+from plantlog.sources.versions import only_current, table_path
 
 
 def read_table(spark: SparkSession, root: str, name: str, with_partitions: bool = False) -> DataFrame:
@@ -37,31 +28,10 @@ def read_table(spark: SparkSession, root: str, name: str, with_partitions: bool
     schema = schemas.TABLES[name]
     table = spark.read.schema(schema).parquet(table_path(root, name))
     if name == "readings":
-        table = _without_removed(table, root)
+        table = only_current(table, root)
     return table if with_partitions else table.select(*schemas.column_names(schema))
 
 
-def _without_removed(readings: DataFrame, root: str) -> DataFrame:
-    try:
-        notes = readings.sparkSession.read.schema(REMOVED).parquet(table_path(root, "removed_readings"))
-    except AnalysisException:
-        return readings
-    # One note per maintenance run.  A later note replaces those it covers, which in practice are all.
-    covered = -1
-    for note in notes.groupBy("before").agg(F.max("up_to_id").alias("up_to_id")).orderBy(F.desc("before")).collect():
-        if note["up_to_id"] > covered:
-            covered = note["up_to_id"]
-            before = F.lit(note["before"]).cast("timestamp_ntz")
-            readings = readings.filter(F.col("timestamp").isNull() | (F.col("timestamp") >= before) | (F.col("id") > covered))
-    return readings
-
-
-def remove_readings(spark: SparkSession, root: str, before: datetime, up_to_id: int) -> None:
-    """Remove the live readings before a time whose id is at most ``up_to_id``; no file is rewritten."""
-    note = spark.createDataFrame([(before, up_to_id)], REMOVED)
-    note.coalesce(1).write.mode("append").parquet(table_path(root, "removed_readings"))
-
-
 def is_single_file(spark: SparkSession, root: str, name: str) -> bool:
     """True if the table is one Parquet file rather than a folder of part files."""
     files = spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name)).inputFiles()

@@ -33,6 +33,7 @@ from plantlog.operators.latest import LATEST_COLUMNS, current_good_values
 from plantlog.plans.ingest import run_ingest
 from plantlog.sources.staging import stage
 from plantlog.sources.tables import is_single_file, table_path
+from plantlog.streaming import ordered
 
 
 def landed(spark: SparkSession, folder: str, table: str, pattern: str | None = None, files_per_trigger: int = 1000) -> DataFrame:
@@ -71,19 +72,43 @@ class StreamRun:
     root: str
 
 
-def collect_stream(samples: DataFrame, readings: DataFrame, root: str, checkpoint: str, trigger: str = "once") -> StreamRun:
+def collect_stream(
+    samples: DataFrame, readings: DataFrame, root: str, checkpoint: str, trigger: str = "once", start: int | None = None
+) -> StreamRun:
     """Ingest every micro-batch of ``samples`` into the live table under ``root``.
 
     ``readings`` are the rows stored before the stream started.  Rejects go
     to the quarantine and counts to ``ingest_counts.parquet`` per batch.
+
+    Without ``start``, samples are stored as they come.  With it, the arrival number before the first one
+    of the stream, they are stored in arrival order however they come; see
+    :mod:`plantlog.streaming.ordered`.  :func:`give_up_gaps` stores what is left behind a number that never comes.
     """
+    spark = samples.sparkSession
+    after_id = readings.agg(F.max("id")).first()[0] or 0
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        run_ingest(batch, readings, root, batch=str(batch_id))
+        if start is None:
+            run_ingest(batch, readings, root, str(batch_id), after_id)
+            return
+        due, last = ordered.release(batch, root, batch_id, start)
+        if not due.isEmpty():
+            run_ingest(due, readings, root, str(batch_id), after_id)
+        ordered.note_released(spark, root, batch_id, last)
 
     return StreamRun(_start(samples.writeStream.foreachBatch(each), checkpoint, trigger), root)
 
 
+def give_up_gaps(spark: SparkSession, readings: DataFrame, root: str, start: int) -> None:
+    """Store, in order, the samples that wait for an arrival number which will not come."""
+    left = ordered.still_waiting(spark, root, start)
+    last = left.agg(F.max("seq")).first()[0]
+    if last is not None:
+        _, turn = ordered.released_up_to(spark, root, start)
+        run_ingest(left, readings, root, f"{turn}-rest-{last}")
+        ordered.note_released(spark, root, turn, last)
+
+
 def latest_values_stream(
     samples: DataFrame, root: str, checkpoint: str, trigger: str = "once", buckets: int = 64
 ) -> StreamRun:
