@@ -17,6 +17,9 @@ from plantlog.functions.timeutil import ntz
 from plantlog.operators.samples import NORMALIZED_SAMPLES_SQL, normalized_columns, quality_gate
 
 LATEST_COLUMNS = ["node_id", "display_name", "value", "data_type", "timestamp", "quality", "server_timestamp"]
+LATEST_SCHEMA = (
+    "node_id STRING, display_name STRING, value STRING, data_type STRING, timestamp TIMESTAMP_NTZ, quality STRING, server_timestamp TIMESTAMP_NTZ"
+)
 # What the stored form of a sample is made from.
 SAMPLE_COLUMNS = [
     "display_name", "value_type", "v_double", "v_long", "v_bool", "v_text", "status_code", "collected_at", "server_timestamp",

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlog.schemas import READINGS, column_names
+from plantlog.schemas import AS_OF, READINGS, column_names
 from plantlog.session import new_run_dir
 from plantlog.sources.store import read_readings
 from plantlog.sources.tables import read_table
-from plantlog.streaming import jobs
+from plantlog.streaming import jobs, watch
 
 
 def _collect(spark: SparkSession, db: str) -> str:
@@ -44,3 +44,17 @@ def stream_active_alarms(spark: SparkSession, db: str) -> DataFrame:
     run = jobs.active_alarms_stream(alarms, read_table(spark, db, "servers"), root, f"{root}/_checkpoint")
     run.query.awaitTermination()
     return spark.read.parquet(f"{root}/active_alarms.parquet")
+
+
+def stream_silent_tags(spark: SparkSession, db: str) -> DataFrame:
+    """When each tag fell silent for over three hours, and when it was heard again."""
+    root = new_run_dir(spark, "stream-silent")
+    watch.silent_tags_stream(jobs.landed_table(spark, db, "raw_samples"), root, f"{root}/_checkpoint").query.awaitTermination()
+    return watch.silences(spark, root, AS_OF)
+
+
+def stream_open_conditions(spark: SparkSession, db: str) -> DataFrame:
+    """The open alarm conditions once all landed alarm events are processed."""
+    root = new_run_dir(spark, "stream-conditions")
+    watch.open_conditions_stream(jobs.landed_table(spark, db, "alarms"), root, f"{root}/_checkpoint").query.awaitTermination()
+    return watch.open_conditions(spark, root)

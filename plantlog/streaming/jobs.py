@@ -29,8 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantlog import schemas
 from plantlog.operators.alarms import active_alarms_unranked
-from plantlog.operators.latest import LATEST_COLUMNS, current_good_values
+from plantlog.operators.latest import LATEST_COLUMNS, LATEST_SCHEMA, current_good_values
 from plantlog.plans.ingest import run_ingest
+from plantlog.sources.published import publish
 from plantlog.sources.staging import stage
 from plantlog.sources.tables import is_single_file, table_path
 from plantlog.streaming import ordered
@@ -57,7 +58,7 @@ def landed_table(spark: SparkSession, root: str, table: str, files_per_trigger:
     return landed(spark, table_path(root, table), table, files_per_trigger=files_per_trigger).select(*schemas.column_names(schemas.TABLES[table]))
 
 
-def _start(writer, checkpoint: str, trigger: str) -> StreamingQuery:
+def start_query(writer, checkpoint: str, trigger: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger == "once":
         writer = writer.trigger(availableNow=True)
@@ -96,7 +97,7 @@ def collect_stream(
             run_ingest(due, readings, root, str(batch_id), after_id)
         ordered.note_released(spark, root, batch_id, last)
 
-    return StreamRun(_start(samples.writeStream.foreachBatch(each), checkpoint, trigger), root)
+    return StreamRun(start_query(samples.writeStream.foreachBatch(each), checkpoint, trigger), root)
 
 
 def give_up_gaps(spark: SparkSession, readings: DataFrame, root: str, start: int) -> None:
@@ -110,7 +111,7 @@ def give_up_gaps(spark: SparkSession, readings: DataFrame, root: str, start: int
 
 
 def latest_values_stream(
-    samples: DataFrame, root: str, checkpoint: str, trigger: str = "once", buckets: int = 64
+    samples: DataFrame, root: str, checkpoint: str, trigger: str = "once"
 ) -> StreamRun:
     """Keep ``latest_values.parquet`` under ``root`` equal to the current good value of every tag.
 
@@ -124,33 +125,12 @@ def latest_values_stream(
     """
     latest = current_good_values(samples)
     target = f"{root.rstrip('/')}/latest_values.parquet"
-    spark = samples.sparkSession
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = stage(
-            batch.select(*LATEST_COLUMNS).withColumn("bucket", F.pmod(F.xxhash64("node_id"), F.lit(buckets))),
-            "latest-changed",
-        )
-        touched = [r[0] for r in changed.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        merged = changed
-        try:
-            current = spark.read.parquet(target).filter(F.col("bucket").isin(touched))
-            current.schema
-            merged = current.join(changed.select("node_id"), "node_id", "left_anti").unionByName(changed)
-        except AnalysisException:
-            pass
-        (
-            stage(merged, "latest-merged")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(target)
-        )
+    def each(batch: DataFrame, batch_id: int) -> None:
+        publish(stage(batch.select(*LATEST_COLUMNS), "latest-changed"), target, LATEST_SCHEMA, ["node_id"])
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(publish)
-    return StreamRun(_start(writer, checkpoint, trigger), root)
+    writer = latest.writeStream.outputMode("update").foreachBatch(each)
+    return StreamRun(start_query(writer, checkpoint, trigger), root)
 
 
 def published_latest_values(spark: SparkSession, root: str) -> DataFrame:
@@ -176,7 +156,7 @@ def active_alarms_stream(alarms: DataFrame, servers: DataFrame, root: str, check
             pass
         rows.write.mode("append").parquet(target)
 
-    return StreamRun(_start(alarms.writeStream.foreachBatch(each), checkpoint, trigger), root)
+    return StreamRun(start_query(alarms.writeStream.foreachBatch(each), checkpoint, trigger), root)
 
 
 def summed_counts(spark: SparkSession, root: str) -> DataFrame:
