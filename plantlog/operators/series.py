@@ -112,12 +112,16 @@ def daily_averages(readings: DataFrame, history: DataFrame, as_of: datetime | st
     return total.select("node_id", date_of_micros(F.col("day")).alias("day"), average.alias("average"), (F.col("held") / 1e6).alias("held_seconds"))
 
 
-def out_of_range_readings(readings: DataFrame) -> DataFrame:
-    """Live readings whose number lies outside the limits stored with them; a null limit does not bound."""
+def side_of_limits() -> Column:
+    """``low`` or ``high`` for a number outside the limits stored with it, else null; a null limit does not bound."""
     number = numeric_value()
-    side = F.when(number < F.col("min_value").cast("double"), "low").when(number > F.col("max_value").cast("double"), "high")
+    return F.when(number < F.col("min_value").cast("double"), "low").when(number > F.col("max_value").cast("double"), "high")
+
+
+def out_of_range_readings(readings: DataFrame) -> DataFrame:
+    """Live readings whose number lies outside the limits stored with them."""
     columns = ["id", "node_id", "display_name", "timestamp", "value", "min_value", "max_value"]
-    return readings.select(*columns, side.alias("side")).filter(F.col("side").isNotNull())
+    return readings.select(*columns, side_of_limits().alias("side")).filter(F.col("side").isNotNull())
 
 
 def alarm_context(alarms: DataFrame, readings: DataFrame, history: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plantlog.operators.ingest import INGEST_SAMPLES_SQL
 from plantlog.operators.lifecycle import ARCHIVED_COLUMNS, PURGE_READINGS_SQL
 from plantlog.plans.ingest import run_ingest
-from plantlog.plans.maintenance import maintain_in_place
+from plantlog.plans.maintenance import catch_up, maintain_in_place
 from plantlog.schemas import AS_OF
 from plantlog.session import new_run_dir
 from plantlog.sources.store import append_readings, write_history
@@ -75,6 +75,21 @@ def run_historian(spark: SparkSession, db: str, files_per_trigger: int = 1000) -
     return stored_rows(spark, root)
 
 
+MISSED_NIGHTS = [AS_OF - timedelta(days=d) for d in range(14, -1, -1)]
+
+
+def catch_up_maintenance(spark: SparkSession, db: str) -> DataFrame:
+    """Both stored tables after the maintenance of two missed weeks, night by night.
+
+    One late run would purge readings that are archived this way.
+    """
+    root = new_run_dir(spark, "catch-up")
+    append_readings(read_table(spark, db, "readings"), root)
+    write_history(read_table(spark, db, "history"), root)
+    catch_up(spark, root, MISSED_NIGHTS)
+    return stored_rows(spark, root)
+
+
 _COLUMNS = ", ".join(ARCHIVED_COLUMNS)
 
 RUN_HISTORIAN_SQL = f"""
@@ -83,3 +98,15 @@ kept AS (SELECT * FROM ({PURGE_READINGS_SQL.replace("FROM readings", "FROM loade
 SELECT CASE WHEN timestamp < TIMESTAMP '2024-01-24 00:00:00' THEN 'history' ELSE 'live' END AS source, {_COLUMNS} FROM kept
 UNION ALL SELECT 'history', {_COLUMNS} FROM history
 """
+
+CATCH_UP_MAINTENANCE_SQL = f"""
+WITH nights AS (SELECT unnest(generate_series(TIMESTAMP '2024-01-17', TIMESTAMP '2024-01-31', INTERVAL 1 DAY)) AS night),
+purged AS (SELECT count(*) AS n FROM readings WHERE timestamp < TIMESTAMP '2023-12-18 00:00:00'),
+kept AS (
+  SELECT {_COLUMNS} FROM readings WHERE NOT coalesce(timestamp < TIMESTAMP '2023-12-18 00:00:00', false)
+  UNION ALL SELECT 'system', 'data_cleanup', CASE WHEN night = TIMESTAMP '2024-01-17' THEN (SELECT n FROM purged) ELSE 0 END::VARCHAR,
+    'Integer', night, 'Good', NULL FROM nights
+)
+SELECT CASE WHEN timestamp < TIMESTAMP '2024-01-24 00:00:00' THEN 'history' ELSE 'live' END AS source, {_COLUMNS} FROM kept
+UNION ALL SELECT 'history', {_COLUMNS} FROM history
+"""

@@ -141,6 +141,14 @@ def maintain_in_place(
     return deleted, moved
 
 
+def catch_up(spark: SparkSession, root: str, nights: list[datetime], days_to_keep: int = 30, days_old: int = 7) -> list[tuple[int, int]]:
+    """Run the maintenance of each missed night in order; the purge and archive counts of every night.
+
+    Nights that were finished before are not repeated, and one that was stopped goes on where it was.
+    """
+    return [maintain_in_place(spark, root, night, days_to_keep, days_old, f"night-{night:%Y%m%d-%H%M%S}") for night in nights]
+
+
 def purge_readings(spark: SparkSession, db: str) -> DataFrame:
     """The live table after a 30-day purge, with its audit row."""
     root = new_run_dir(spark, "purge")

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlog.operators import registry
+from plantlog.operators import catalogue, registry
 from plantlog.schemas import AS_OF, ALARMS
 from plantlog.session import new_run_dir
 from plantlog.sources.store import write_table
@@ -65,3 +65,11 @@ def load_alarms(spark: SparkSession, db: str) -> DataFrame:
     root = new_run_dir(spark, "alarms")
     load_alarms_job(read_table(spark, db, "alarms"), read_table(spark, db, "servers"), root)
     return read_table(spark, root, "alarms")
+
+
+def samples_as_catalogued(spark: SparkSession, db: str) -> DataFrame:
+    """Every landed sample with the name and settings its node had then; the versions are stored with their times."""
+    root = new_run_dir(spark, "catalogue-versions")
+    path = table_path(root, "node_versions")
+    catalogue.catalogue_versions(read_table(spark, db, "nodes"), read_table(spark, db, "node_changes")).write.parquet(path)
+    return catalogue.samples_as_catalogued(read_table(spark, db, "raw_samples"), spark.read.parquet(path))

@@ -55,15 +55,25 @@ def append_readings(readings: DataFrame, root: str, batch: str | None = None, hi
     return path
 
 
-def replace_days(days: list[date | None], rows: DataFrame, root: str, job: str, by: list[str] | None = None) -> None:
+def in_days(days: list[date | None]) -> Column:
+    """True for rows of the live table on these days; ``None`` stands for rows without a time."""
+    return F.col("reading_date").isin([d for d in days if d is not None]) | (F.col("reading_date").isNull() & F.lit(None in days))
+
+
+def replace_days(
+    days: list[date | None], rows: DataFrame, root: str, job: str, place: Column | None = None, files: int | None = None
+) -> None:
     """Make ``rows``, which keep their ids, all that the live table has on ``days``.
 
     Readers see the old rows until the last step and the new ones from then on, so a run that
-    stops before leaves the table as it was.  ``by`` is what rows are laid out by within a day.
+    stops before leaves the table as it was.  Within a day rows are laid out by ``place``, if given, then by node
+    and time, in about ``files`` files altogether.
     """
     version = versions.new_version()
-    by = ["reading_date", *(by or ["node_id", "timestamp"])]
-    laid_out = with_reading_date(rows).repartitionByRange(*by).sortWithinPartitions(*by)
+    by = ["reading_date", "_place", "node_id", "timestamp"]
+    placed = with_reading_date(rows).withColumn("_place", F.lit(0) if place is None else place)
+    spread = placed.repartitionByRange(files, *by) if files else placed.repartitionByRange(*by)
+    laid_out = spread.sortWithinPartitions(*by).drop("_place")
     write_batch(laid_out, table_path(root, "readings"), f"{versions.prefix(version)}{job}", ["reading_date"])
     versions.publish(rows.sparkSession, root, days, version, job)
 

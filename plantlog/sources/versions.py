@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NOTES = "reading_date DATE, version STRING, turn BIGINT, job STRING"
 Versions = dict[date | None, str]
@@ -76,6 +77,13 @@ def only_current(readings: DataFrame, root: str) -> DataFrame:
     return readings.filter(_is_current(current(readings.sparkSession, root)))
 
 
+def rows_of(spark: SparkSession, root: str, schema: T.StructType, versions: Versions) -> DataFrame:
+    """The live rows as they are or would be with ``versions``, and the folders they are in."""
+    folders = [T.StructField("reading_date", T.DateType()), T.StructField("ingest_batch", T.StringType())]
+    rows = spark.read.schema(T.StructType([*schema.fields, *folders])).parquet(table_path(root, "readings"))
+    return rows.filter(_is_current(versions))
+
+
 def publish(spark: SparkSession, root: str, days: list[date | None], version: str, job: str) -> None:
     """Make ``version`` the one that counts for ``days``, all at once."""
     notes = _notes(spark, root)
