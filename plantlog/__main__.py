@@ -13,7 +13,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from plantlog.plans import collect, discovery, historian, ingest, maintenance, registry, streams, views
+from plantlog.plans import (
+    collect, compaction, discovery, historian, ingest, maintenance, reachability, registry, streams, views, withdrawal,
+)
 
 # Every job by the name the command line accepts.
 JOBS = {
@@ -77,6 +79,15 @@ JOBS = {
     "catalogue_drift": collect.catalogue_drift,
     "run_historian": historian.run_historian,
     "stream_active_alarms": streams.stream_active_alarms,
+    "abnormal_readings": views.abnormal_readings,
+    "fleet_report": views.fleet_report,
+    "samples_as_catalogued": registry.samples_as_catalogued,
+    "update_reachable_nodes": reachability.update_reachable_nodes,
+    "withdraw_readings": withdrawal.withdraw_readings,
+    "compact_readings": compaction.compact_readings,
+    "catch_up_maintenance": historian.catch_up_maintenance,
+    "stream_silent_tags": streams.stream_silent_tags,
+    "stream_open_conditions": streams.stream_open_conditions,
 }
 
 

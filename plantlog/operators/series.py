@@ -160,13 +160,13 @@ SELECT * FROM (
 )
 """
 
-_NUMERIC = """
+NUMERIC_SQL = """
 CASE WHEN data_type IN ('Double', 'Single', 'Decimal', 'SByte', 'Byte', 'Int16', 'UInt16', 'Int32', 'UInt32', 'Int64', 'UInt64')
   AND regexp_full_match(trim(value, ' '), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
   AND isfinite(TRY_CAST(trim(value, ' ') AS DOUBLE)) THEN TRY_CAST(trim(value, ' ') AS DOUBLE) END
 """
 
-_NUMBERS_SQL = f"SELECT * FROM (SELECT node_id, timestamp, {_NUMERIC} AS number FROM ({ALL_READINGS_SQL})) WHERE number IS NOT NULL"
+_NUMBERS_SQL = f"SELECT * FROM (SELECT node_id, timestamp, {NUMERIC_SQL} AS number FROM ({ALL_READINGS_SQL})) WHERE number IS NOT NULL"
 
 VALUE_RANGES_SQL = f"""
 SELECT node_id, CAST(timestamp AS DATE) AS reading_date, min(number) AS min_value, max(number) AS max_value, count(*) AS value_count
@@ -190,7 +190,7 @@ FROM pieces GROUP BY ALL
 OUT_OF_RANGE_READINGS_SQL = f"""
 SELECT id, node_id, display_name, timestamp, value, min_value, max_value,
   CASE WHEN number < CAST(min_value AS DOUBLE) THEN 'low' ELSE 'high' END AS side
-FROM (SELECT *, {_NUMERIC} AS number FROM readings)
+FROM (SELECT *, {NUMERIC_SQL} AS number FROM readings)
 WHERE number < CAST(min_value AS DOUBLE) OR number > CAST(max_value AS DOUBLE)
 """
 

@@ -71,7 +71,7 @@ def compact(spark: SparkSession, root: str, rows_per_file: int = 5_000_000) -> C
     rows = table.filter(in_days(dates))
     seen = stage(_folders(rows), "folders")
     job = f"compaction-{uuid.uuid4().hex[:12]}"
-    replace_days(dates, rows.drop("ingest_batch"), root, job, curve_position(rows, LOOKED_UP_BY), sum(d["needed"] for d in crowded))
+    replace_days(spark, dates, rows.drop("ingest_batch"), root, job, curve_position(rows, LOOKED_UP_BY), sum(d["needed"] for d in crowded))
     folder = F.struct("reading_date", "ingest_batch")  # a struct, as the day may be null
     now = versions.rows_of(spark, root, READINGS, old).filter(in_days(dates))
     late = now.join(seen.select(folder.alias("seen")), folder == F.col("seen"), "left_anti")

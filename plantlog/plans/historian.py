@@ -78,15 +78,15 @@ def run_historian(spark: SparkSession, db: str, files_per_trigger: int = 1000) -
 MISSED_NIGHTS = [AS_OF - timedelta(days=d) for d in range(14, -1, -1)]
 
 
-def catch_up_maintenance(spark: SparkSession, db: str) -> DataFrame:
-    """Both stored tables after the maintenance of two missed weeks, night by night.
+def catch_up_maintenance(spark: SparkSession, db: str, nights: list[datetime] = MISSED_NIGHTS) -> DataFrame:
+    """Both stored tables after the maintenance of missed ``nights``, by default two weeks of them.
 
     One late run would purge readings that are archived this way.
     """
     root = new_run_dir(spark, "catch-up")
     append_readings(read_table(spark, db, "readings"), root)
     write_history(read_table(spark, db, "history"), root)
-    catch_up(spark, root, MISSED_NIGHTS)
+    catch_up(spark, root, nights)
     return stored_rows(spark, root)
 
 

@@ -11,7 +11,7 @@ The deleted and moved counts go to ``maintenance_log.parquet`` beside them.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from plantlog.schemas import AS_OF, HISTORY, READINGS, column_names
 from plantlog.session import new_run_dir
 from plantlog.sources import versions
 from plantlog.sources.staging import stage
-from plantlog.sources.store import append_readings, highest_id, read_history, read_readings, replace_days, write_batch, write_history
+from plantlog.sources.store import append_readings, highest_id, read_history, read_readings, replace_days, write_history
 from plantlog.sources.tables import read_table, table_exists
 
 STARTS = "job STRING, first_id BIGINT"
@@ -92,7 +92,7 @@ def _first_history_id(spark: SparkSession, root: str, job: str) -> tuple[int, bo
     except AnalysisException:
         pass
     first = highest_id(spark, root, "history") + 1
-    spark.createDataFrame([(job, first)], STARTS).coalesce(1).write.mode("append").parquet(path)
+    versions.write_note(spark, root, "maintenance_starts", job=F.lit(job), first_id=F.lit(first).cast("long"))
     return first, False
 
 
@@ -109,7 +109,7 @@ def maintain_in_place(
     """
     job = job or f"maintenance-{uuid.uuid4().hex[:12]}"
     if versions.finished(spark, root, job):
-        done = spark.read.parquet(f"{root}/maintenance_log.parquet").where(F.col("ingest_batch") == job)
+        done = spark.read.parquet(f"{root}/maintenance_log.parquet").where(F.col("job") == job)
         counts = {r["operation"]: r["row_count"] for r in done.collect()}
         return counts["purge"], counts["archive"]
     purge_before, archive_before = as_of - timedelta(days=days_to_keep), as_of - timedelta(days=days_old)
@@ -134,10 +134,12 @@ def maintain_in_place(
     top = highest_id(spark, root, "readings", but=job)
     audit = lifecycle.audit_row(spark.createDataFrame([(deleted, top)], "deleted BIGINT, top BIGINT"), as_of)
     append_readings(audit, root, job, top + 1)
-    counts = spark.createDataFrame([("purge", deleted), ("archive", moved)], "operation STRING, row_count BIGINT")
-    write_batch(counts.withColumn("as_of", ntz(as_of)).coalesce(1), f"{root}/maintenance_log.parquet", job)
+    for operation, count in (("purge", deleted), ("archive", moved)):
+        logged = {"operation": F.lit(operation), "row_count": F.lit(count).cast("long"), "as_of": ntz(as_of), "job": F.lit(job)}
+        versions.write_note(spark, root, "maintenance_log", **logged)
     stay = touched.filter(F.col("reading_date") == F.lit(last_day)).filter(~lifecycle.older_than(leave_before))
-    replace_days([r["reading_date"] for r in spans] or [last_day], stay, root, job)
+    part_of_day = leave_before.time() != time.min
+    replace_days(spark, [r["reading_date"] for r in spans] or [last_day], stay if part_of_day else None, root, job)
     return deleted, moved
 
 

@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlog.operators import alarms, latest, lookups, monitoring, outages, samples, series, validate
+from plantlog.operators import alarms, fleet, latest, lookups, monitoring, outages, samples, series, validate
 from plantlog.schemas import AS_OF, HISTORY, READINGS, column_names
 from plantlog.sources.store import read_history, read_readings
 from plantlog.sources.tables import ensure_tables, read_table
@@ -198,3 +198,13 @@ def register_views(spark: SparkSession, db: str) -> list[str]:
         "open_alarms"
     )
     return names + ["latest_values", "open_alarms"]
+
+
+def fleet_report(spark: SparkSession, db: str, as_of: datetime | str = AS_OF) -> DataFrame:
+    """The morning report: what every registered server delivered in the last day, its silent tags and its open alarms."""
+    return fleet.fleet_report(*(read_table(spark, db, t) for t in ("servers", "nodes", "raw_samples", "alarms")), as_of)
+
+
+def abnormal_readings(spark: SparkSession, db: str) -> DataFrame:
+    """Live readings far outside what their tag delivered in the archive."""
+    return fleet.abnormal_readings(read_table(spark, db, "readings"), read_table(spark, db, "history"))

@@ -76,7 +76,7 @@ def withdraw(spark: SparkSession, root: str, job: str | None = None) -> DataFram
     days = [r[0] for r in faulty.select("reading_date").distinct().collect()]
     if days:
         write_batch(faulty.select(*columns), table_path(root, "withdrawn_readings"), job)
-        replace_days(days, live.filter(in_days(days)).filter(side_of_limits().isNull()), root, job)
+        replace_days(spark, days, live.filter(in_days(days)).filter(side_of_limits().isNull()), root, job)
     before, now = _fall_back(spark, root, faulty)
     counts = faulty.groupBy("node_id").agg(F.count(F.lit(1)).alias("withdrawn"))
     top = before.filter("place = 1").select("node_id", "id").join(faulty.select("id", F.lit(True).alias("faulty")), "id", "left")

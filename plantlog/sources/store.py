@@ -45,7 +45,7 @@ def append_readings(readings: DataFrame, root: str, batch: str | None = None, hi
     longer read those rows once day folders stand beside them.
     """
     spark, path = readings.sparkSession, table_path(root, "readings")
-    if has_rows_outside_days(spark, root):
+    if _noted_ids(spark, root, "readings") is None and has_rows_outside_days(spark, root):
         raise ValueError(f"{path} is not partitioned by day: write its rows to a new database with append_readings first")
     batch = batch or f"load-{uuid.uuid4().hex[:12]}"
     note_highest_id(readings, root, "readings", batch, highest)
@@ -61,51 +61,58 @@ def in_days(days: list[date | None]) -> Column:
 
 
 def replace_days(
-    days: list[date | None], rows: DataFrame, root: str, job: str, place: Column | None = None, files: int | None = None
+    spark: SparkSession, days: list[date | None], rows: DataFrame | None, root: str, job: str, place: Column | None = None, files: int | None = None
 ) -> None:
-    """Make ``rows``, which keep their ids, all that the live table has on ``days``.
+    """Make ``rows``, which keep their ids, all that the live table has on ``days``; None: nothing.
 
     Readers see the old rows until the last step and the new ones from then on, so a run that
     stops before leaves the table as it was.  Within a day rows are laid out by ``place``, if given, then by node
     and time, in about ``files`` files altogether.
     """
     version = versions.new_version()
-    by = ["reading_date", "_place", "node_id", "timestamp"]
-    placed = with_reading_date(rows).withColumn("_place", F.lit(0) if place is None else place)
-    spread = placed.repartitionByRange(files, *by) if files else placed.repartitionByRange(*by)
-    laid_out = spread.sortWithinPartitions(*by).drop("_place")
-    write_batch(laid_out, table_path(root, "readings"), f"{versions.prefix(version)}{job}", ["reading_date"])
-    versions.publish(rows.sparkSession, root, days, version, job)
+    if rows is not None:
+        by = ["reading_date", "_place", "node_id", "timestamp"]
+        placed = with_reading_date(rows).withColumn("_place", F.lit(0)) if place is None else rows.withColumn("_place", place)
+        spread = placed.repartitionByRange(files, *by) if files else placed.repartitionByRange(*by)
+        laid_out = spread.sortWithinPartitions(*by).drop("_place")
+        write_batch(laid_out, table_path(root, "readings"), f"{versions.prefix(version)}{job}", ["reading_date"])
+    versions.publish(spark, root, days, version, job)
+
+
+HIGHEST = "table STRING, batch STRING, up_to BIGINT"
+
+
+def _noted_ids(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """The notes on a table, one small file per write and all in one folder; None if nothing is noted."""
+    try:
+        notes = spark.read.schema(HIGHEST).parquet(table_path(root, "highest_ids")).where(F.col("table") == table)
+    except AnalysisException:
+        return None
+    return None if notes.isEmpty() else notes
 
 
 def note_highest_id(rows: DataFrame, root: str, table: str, batch: str, highest: int | None = None) -> None:
     """Note the largest id that a write will use, before it starts."""
     if highest is None:
-        highest = rows.agg(F.max("id")).first()[0]
-    if highest is not None:
-        note = rows.sparkSession.createDataFrame([(table, highest)], "table STRING, up_to BIGINT").coalesce(1)
-        write_batch(note, table_path(root, "highest_ids"), batch)
+        highest = rows.agg(F.max("id")).first()[0] or 0
+    up_to = F.lit(highest).cast("long")
+    versions.write_note(rows.sparkSession, root, "highest_ids", table=F.lit(table), batch=F.lit(batch), up_to=up_to)
 
 
 def highest_id(spark: SparkSession, root: str, table: str, but: str | None = None) -> int:
     """An id that no row of the stored table is above; what the batch ``but`` wrote does not count."""
-    try:
-        notes = spark.read.schema("table STRING, up_to BIGINT, ingest_batch STRING").parquet(table_path(root, "highest_ids"))
-        noted = notes.where((F.col("table") == table) & (F.col("ingest_batch") != (but or ""))).agg(F.max("up_to"), F.count("up_to")).first()
-        if noted[1]:
-            return noted[0]
-        if not notes.where(F.col("table") == table).isEmpty():
-            return 0
-    except AnalysisException:
-        pass
+    notes = _noted_ids(spark, root, table)
+    if notes is not None:
+        return notes.where(F.col("batch") != (but or "")).agg(F.max("up_to")).first()[0] or 0
     return read_table(spark, root, table).agg(F.max("id")).first()[0] or 0 if table_exists(spark, root, table) else 0
 
 
 def has_rows_outside_days(spark, root: str, table: str = "readings", day: str = "reading_date") -> bool:
     """True if the table exists with rows but without the folders of its column ``day``."""
-    if not table_exists(spark, root, table):
+    try:
+        stored = read_table(spark, root, table, with_partitions=True)
+    except AnalysisException:
         return False
-    stored = read_table(spark, root, table, with_partitions=True)
     return day not in stored.columns and not stored.isEmpty()
 
 
@@ -132,7 +139,7 @@ def write_history(history: DataFrame, root: str, mode: str = "append", highest:
     the table as one write would.
     """
     path = table_path(root, "history")
-    if has_rows_outside_days(history.sparkSession, root, "history", "archive_year"):
+    if _noted_ids(history.sparkSession, root, "history") is None and has_rows_outside_days(history.sparkSession, root, "history", "archive_year"):
         raise ValueError(f"{path} is not partitioned by year and day: write its rows to a new database with write_history first")
     if mode == "append":
         note_highest_id(history, root, "history", f"history-{uuid.uuid4().hex[:12]}", highest)

@@ -26,6 +26,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def write_note(spark: SparkSession, root: str, name: str, **columns: Column) -> None:
+    """Append one small file to a table of notes."""
+    row = spark.range(0, 1, 1, 1).select(*[value.alias(column) for column, value in columns.items()])
+    row.write.mode("append").parquet(table_path(root, name))
+
+
 def new_version() -> str:
     return uuid.uuid4().hex[:12]
 
@@ -88,8 +94,8 @@ def publish(spark: SparkSession, root: str, days: list[date | None], version: st
     """Make ``version`` the one that counts for ``days``, all at once."""
     notes = _notes(spark, root)
     turn = 1 + ((notes.agg(F.max("turn")).first()[0] or 0) if notes is not None else 0)
-    rows = spark.createDataFrame([(day, version, turn, job) for day in days], NOTES)
-    rows.coalesce(1).write.mode("append").parquet(table_path(root, "day_versions"))
+    day = F.explode(F.array(*[F.lit(d).cast("date") for d in days]))
+    write_note(spark, root, "day_versions", reading_date=day, version=F.lit(version), turn=F.lit(turn).cast("long"), job=F.lit(job))
 
 
 def finished(spark: SparkSession, root: str, job: str) -> bool:

@@ -16,6 +16,7 @@ from plantlog.schemas import RAW_SAMPLES, column_names
 from plantlog.sources.staging import stage
 from plantlog.sources.store import write_batch
 from plantlog.sources.tables import table_path
+from plantlog.sources.versions import write_note
 
 RELEASED = "up_to BIGINT, turn BIGINT"
 
@@ -61,7 +62,7 @@ def release(batch: DataFrame, root: str, batch_id: int, start: int) -> tuple[Dat
 
 
 def note_released(spark: SparkSession, root: str, batch_id: int, up_to: int) -> None:
-    write_batch(spark.createDataFrame([(up_to, batch_id)], RELEASED).coalesce(1), table_path(root, "released"), f"{batch_id}-{up_to}")
+    write_note(spark, root, "released", up_to=F.lit(up_to).cast("long"), turn=F.lit(batch_id).cast("long"))
 
 
 def still_waiting(spark: SparkSession, root: str, start: int) -> DataFrame:

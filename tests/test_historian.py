@@ -84,7 +84,7 @@ def test_scans_skip_the_days_that_left(spark, scratch):
     assert not any(f"reading_date=2024-01-{d:02d}/ingest_batch={b}/" in f for f in _files_read(live) for d, b in replaced)
 
 
-@pytest.mark.parametrize("step", ["append_readings", "write_batch", "replace_days"])
+@pytest.mark.parametrize("step", ["append_readings", "replace_days"])
 def test_maintenance_goes_on_after_a_stop(spark, scratch, monkeypatch, step):
     times = [datetime(2023, 12, 1), datetime(2024, 1, 10), datetime(2024, 1, 24, 1), datetime(2024, 1, 24, 9), datetime(2024, 1, 30)]
     _stored(spark, scratch, times)

@@ -1,7 +1,9 @@
+import random
+
 import pytest
 
 from conftest import assert_matches_sql, sf_dir
-from plantlog.operators import alarms, lookups, monitoring, outages, series, validate
+from plantlog.operators import alarms, fleet, lookups, monitoring, outages, series, validate
 from plantlog.plans import views
 
 CASES = [
@@ -28,6 +30,8 @@ CASES = [
     (views.out_of_range_readings, series.OUT_OF_RANGE_READINGS_SQL),
     (views.alarm_context, series.ALARM_CONTEXT_SQL),
     (views.outage_periods, outages.OUTAGE_PERIODS_SQL),
+    (views.fleet_report, fleet.FLEET_REPORT_SQL),
+    (views.abnormal_readings, fleet.ABNORMAL_READINGS_SQL),
 ]
 
 
@@ -38,6 +42,15 @@ def test_matches_sql(spark, scale, job, sql):
     assert_matches_sql(job(spark, db), sql, db)
 
 
+def test_quartiles_are_exact_with_a_coarse_sketch(spark, monkeypatch):
+    monkeypatch.setattr(fleet, "ACCURACY", 20)
+    rng = random.Random(1)
+    numbers = {"hot": [round(rng.gauss(0, 50)) for _ in range(5000)], "one": [3], "flat": [1] * 40 + [9], "few": list(range(11))}
+    rows = spark.createDataFrame([(n, float(x)) for n, xs in numbers.items() for x in xs], "node_id string, number double")
+    want = {n: tuple(sorted(xs)[-(-len(xs) * q // 4) - 1] for q in (1, 3)) for n, xs in numbers.items()}
+    assert {r.node_id: (r.lower, r.upper) for r in fleet.quartiles(rows).collect()} == want
+
+
 def test_views_answer_sql(spark):
     from plantlog.operators import alarms as alarm_ops
     from plantlog.operators import latest
