@@ -84,6 +84,19 @@ def test_null_time_rows_stored_again_only_without_log(spark, scratch):
     assert read_readings(spark, scratch).count() == 1
 
 
+def _partition_filters(df):
+    """The filters on ``reading_date`` that choose the folders of a scan, in full."""
+    setting = "spark.sql.maxMetadataStringLength"
+    df.sparkSession.conf.set(setting, "100000")
+    try:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        df.sparkSession.conf.unset(setting)
+    found = plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert "isnotnull(reading_date" in found
+    return found
+
+
 def test_partitioned_by_reading_date(spark, scratch):
     db = sf_dir("sf0.001")
     run = ingest.run_ingest(
@@ -93,8 +106,7 @@ def test_partitioned_by_reading_date(spark, scratch):
     )
     back = read_readings(spark, run.root)
     assert back.filter(F.col("reading_date") != F.to_date("timestamp")).count() == 0
-    plan = back.filter(F.col("reading_date") == "2024-01-30")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(reading_date" in plan
+    assert "= 2024-01-30)" in _partition_filters(back.filter(F.col("reading_date") == "2024-01-30"))
 
 
 def test_key_check_reads_only_the_batch_days(spark, scratch):
@@ -105,9 +117,7 @@ def test_key_check_reads_only_the_batch_days(spark, scratch):
     stored = read_readings(spark, scratch)
     days = ingest.batch_days(samples.filter(F.to_date("collected_at") == "2024-01-30"))
     pruned = ingest.on_days(stored, days)
-    plan = pruned._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(reading_date" in plan
-    assert "= 2024-01-30)]" in plan
+    assert "= 2024-01-30)" in _partition_filters(pruned)
     assert pruned.count() == 0 and stored.count() > 0
 
 
