@@ -72,11 +72,17 @@ def pack(
     sets = max(1, -(-(docs.agg(F.sum(parts)).first()[0] or 0) // SET_ROWS))
     start = F.col("part") * capacity
     copies = F.xxhash64(text_col) if copies_col is None else F.col(copies_col)
-    columns = [F.substring("text", start + 1, F.lit(capacity)).alias("text")] if with_text else []
+    texts = [F.col(text_col).alias("text")] if with_text else []
+    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.when(size > 0, copies).alias("copies"),
+                       size.alias("size"), *texts, parts.alias("parts"))
+    if with_text:  # cut in one pass over the text
+        cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{capacity}}}+"), F.lit(0))
+        each = F.posexplode(F.when(F.col("size") > 0, cut).otherwise(F.array("text"))).alias("part", "text")
+    else:
+        each = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     pieces = (
-        docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.when(size > 0, copies).alias("copies"),
-                    size.alias("size"), *([F.col(text_col).alias("text")] if with_text else []), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-        .select("id", "source", "copies", "part", start.alias("start"), F.least(F.col("size") - start, F.lit(capacity)).alias("length"), *columns)
+        rows.select("id", "source", "copies", "size", each)
+        .withColumns({"start": start, "length": F.least(F.col("size") - start, F.lit(capacity))}).drop("size")
         .withColumn("set", F.pmod(F.xxhash64("id", "part"), F.lit(sets)))
     )
     kept = ["id", "part", "start", "length", "bin_id", "position", *(["text"] if with_text else [])]

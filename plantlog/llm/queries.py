@@ -20,6 +20,16 @@ SITES = [
         ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"),
     )
 ]
+# Words in an address that mark pages of no use for training, by what they stand for.
+UNWANTED_WORDS = {
+    "adult content": "adult camgirl erotic erotica escort escorts hentai milf nude nudes porn porno sex sexcam webcamsex xxx",
+    "gambling": "baccarat betting blackjack bookmaker casino casinos jackpot poker sportsbook",
+    "drugs and pills": "cialis levitra pills tramadol viagra xanax",
+    "stolen goods": "keygen nulled serialz torrent torrents warez",
+    "link spam": "backlinks linkfarm spam",
+    "pages without prose": "addtocart checkout login logout signin signup unsubscribe wishlist",
+}
+UNWANTED = [url_filter.word_rule("block", word) for words in UNWANTED_WORDS.values() for word in words.split()]
 HELD_OUT_FOLD, FOLDS = 0, 5
 
 
@@ -36,7 +46,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages may be used, by their address."""
-    judged = url_filter.filter_urls(_table(spark, folder, "pages"), SITES)
+    judged = url_filter.filter_urls(_table(spark, folder, "pages"), SITES, UNWANTED)
     return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from plantlog.llm.batches import text_slices, texts_of
 from plantlog.llm.columns import free_names
+from plantlog.llm.spans import replace_spans
 from plantlog.sources.staging import stage
 
 # Kinds in the order in which spans that start together are listed.  ASCII letters only.
@@ -116,16 +117,6 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         found.where("size(secrets) > 0").select(F.col(id_col).alias(owner), F.col("text_hash").alias(hashed), F.col("secrets").alias(spans))
         .dropDuplicates([owner, hashed]), "documents-with-secrets",
     )
-    text = F.col(text_col)
-
-    def add(done: Column, s: Column) -> Column:
-        mark = F.when(s["example"], "[EXAMPLE]").otherwise("[SECRET]")
-        new = F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), mark)
-        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), F.when(s["start"] >= done["at"], new).otherwise(done["out"]).alias("out"))
-
-    masked = F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
-    )
+    marks = F.transform(spans, lambda s: F.when(s["example"], "[EXAMPLE]").otherwise("[SECRET]"))
     joined = docs.join(found, F.col(id_col).eqNullSafe(F.col(owner)) & (F.xxhash64(text_col) == F.col(hashed)), "left")
-    return joined.withColumn(text_col, F.when(F.col(spans).isNull(), text).otherwise(masked)).select(*docs.columns)
+    return joined.withColumn(text_col, replace_spans(F.col(text_col), F.col(spans), marks)).select(*docs.columns)

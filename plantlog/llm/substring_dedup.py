@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from plantlog.llm.batches import text_slices, texts_of
 from plantlog.llm.columns import free_names
+from plantlog.llm.spans import replace_spans
 from plantlog.sources.staging import stage
 
 # The hash of a byte is shifted out after this many more.
@@ -155,9 +156,15 @@ def shared_passages(docs: DataFrame, min_words: int) -> DataFrame:
         .where("first_id < last_id").select(*digest, "first_id"), "repeated-chunks",
     )
     row, by_place = ["id", "version"], Window.partitionBy("id", "version").orderBy("start")
+    # A row that is there twice brings every chunk twice; the second one neither opens a run nor adds words.
+    before = F.lag("stop").over(by_place)
+    again = F.coalesce(before == F.col("stop"), F.lit(False))
     return (
         maybe_repeated(pieces, repeated).join(repeated, digest).where("id > first_id").select(*row, "start", "stop", "words")
-        .withColumn("opens", F.coalesce((F.lag("stop").over(by_place) != F.col("start")).cast("int"), F.lit(1)))
+        .withColumns({
+            "opens": F.when(again | (before == F.col("start")), 0).otherwise(1),
+            "words": F.when(again, 0).otherwise(F.col("words")),
+        })
         .withColumn("run", F.sum("opens").over(by_place))
         .groupBy(*row, "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words"))
         .where(F.col("words") >= min_words)
@@ -165,13 +172,6 @@ def shared_passages(docs: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def without(text, passages):
-    """The text column without the ``(start, stop)`` spans of ``passages``, which are in order."""
-    kept_from = F.concat(F.array(F.lit(0)), passages["stop"])
-    kept_to = F.concat(passages["start"], F.array(F.length(text)))
-    return F.array_join(F.zip_with(kept_from, kept_to, lambda a, b: F.substring(text, a + 1, b - a)), "")
-
-
 def drop_shared_passages(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut from each document the passages that a document with a smaller id holds too.
 
@@ -180,7 +180,7 @@ def drop_shared_passages(docs: DataFrame, min_words: int = 20, id_col: str = "do
     nothing was.  The search finds whole chunks, so a few words at either end of
     a passage may stay; ``min_words`` is what must be found of one, which a
     passage of 50 words reaches.  A document that is a copy keeps an empty text.
-    Repeats within one document stay.  Null and empty texts, and rows with a
+    Repeats within one document stay, and rows that are there twice lose the same.  Null and empty texts, and rows with a
     null id, are returned as they are.  An existing column ``removed`` is
     replaced.  An empty table gives an empty result.
     """
@@ -194,7 +194,7 @@ def drop_shared_passages(docs: DataFrame, min_words: int = 20, id_col: str = "do
     joined = docs.join(F.broadcast(found) if sent <= SENT_BYTES else found, (F.col(id_col).cast("long") == F.col(own_id)) & (version == F.col(own_version)), "left")
     none = F.array().cast("array<struct<start:int,stop:int>>")
     new = {
-        text_col: F.when(F.col(spans).isNull(), F.col(text_col)).otherwise(without(F.col(text_col), F.col(spans))),
+        text_col: replace_spans(F.col(text_col), F.col(spans)),
         "removed": F.coalesce(spans, none),
     }
     return joined.withColumns(new).select(*[c for c in docs.columns if c != "removed"], "removed")

@@ -13,6 +13,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -54,10 +55,28 @@ def word_rule(verdict: str, word: str) -> UrlRule:
     return UrlRule(word, verdict, rf"(?ai)(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", (word,), len(word))
 
 
-# Words that mark sites of no use for training: adult content, gambling, drug and link spam.
-UNWANTED = [word_rule("block", w) for w in (
-    "adult", "porn", "xxx", "sex", "nude", "escort", "casino", "poker", "betting", "jackpot", "viagra", "cialis", "pills", "spam", "warez", "torrent",
-)]
+def read_rules(table: DataFrame) -> list[UrlRule]:
+    """Rules kept in a table of ``name``, ``verdict``, ``pattern``, ``words`` and ``weight``.
+
+    ``words`` are words that any address the pattern fits must hold, in either case; with
+    none (or null), every address tries the pattern.  A null ``weight`` is the length of the name.
+    Rows without a name, verdict or pattern are left out, and repeated rows count once.
+    """
+    size = table.agg(F.sum(F.octet_length("pattern") + F.octet_length("name"))).first()[0] or 0
+    _check_size(size)
+    whole = table.select("name", "verdict", "pattern", "words", "weight").where("name is not null and verdict is not null and pattern is not null")
+    return sorted(
+        {
+            UrlRule(r["name"], r["verdict"], r["pattern"], tuple(w.translate(TO_LOWER) for w in r["words"] or () if w), len(r["name"]) if r["weight"] is None else r["weight"])
+            for r in whole.collect()
+        },
+        key=lambda r: (r.name, r.pattern),
+    )
+
+
+def _check_size(size: int) -> None:
+    if size > MAX_RULES_BYTES:
+        raise ValueError(f"rules of over {MAX_RULES_BYTES} bytes: judge with parts of them in turn")
 
 
 def address_parts(url: str) -> tuple[Column, Column]:
@@ -83,14 +102,20 @@ def index_rules(rules: list[UrlRule], counts: dict[str, int]) -> tuple[dict[str,
     return dict(index), always
 
 
+@cache
+def expression(pattern: str) -> re.Pattern:
+    """Compiled when an address first needs it, and kept for as long as the worker lives."""
+    return re.compile(pattern)
+
+
 def judge(address: str, index: dict[str, list[UrlRule]], always: list[UrlRule]) -> UrlRule | None:
     """The heaviest rule that fits; of equally heavy ones a blocking one, then the first by name."""
     tried = [*always, *(r for w in set(WORD.findall(address.translate(TO_LOWER))) for r in index.get(w, ()))]
-    fits = [r for r in tried if re.search(r.pattern, address)]
+    fits = [r for r in tried if expression(r.pattern).search(address)]
     return min(fits, key=lambda r: (-r.weight, r.verdict != "block", r.name), default=None)
 
 
-def filter_urls(pages: DataFrame, sites: list[UrlRule], patterns: list[UrlRule] = UNWANTED, url_col: str = "url") -> DataFrame:
+def filter_urls(pages: DataFrame, sites: list[UrlRule], patterns: list[UrlRule], url_col: str = "url") -> DataFrame:
     """Judge every address by site rules and, where none fits, by pattern rules.
 
     Adds ``host``, ``path``, ``rule`` (the site rule that fits, else null),
@@ -99,8 +124,7 @@ def filter_urls(pages: DataFrame, sites: list[UrlRule], patterns: list[UrlRule]
     no rule and is allowed.  Columns of these names are replaced.
     """
     rules = [*sites, *patterns]
-    if sum(len(r.pattern) + len(r.name) for r in rules) > MAX_RULES_BYTES:
-        raise ValueError(f"rules of over {MAX_RULES_BYTES} bytes: judge with parts of them in turn")
+    _check_size(sum(len(r.pattern) + len(r.name) for r in rules))
     host, path = address_parts(url_col)
     counts = word_counts(F.concat(host, path), pages, {w for r in rules for w in r.words}) if rules else {}
     indexes = [index_rules(group, counts) for group in (sites, patterns)]

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import tiktoken
 import xxhash
 
 import corpus_pipeline
-from plantlog.llm import byte_bpe, packing, queries, secret_scan, simhash, substring_dedup, toxicity
+from plantlog.llm import byte_bpe, packing, queries, secret_scan, simhash, spans, substring_dedup, toxicity
 
 DOCS = "doc_id long, text string, source string, id string, size int, whole_text string"
 
@@ -103,6 +104,41 @@ def test_shared_passages_are_cut_but_for_the_first(spark):
     assert substring_dedup.drop_shared_passages(table(spark, [])).collect() == []
 
 
+def test_a_row_that_is_there_twice_loses_the_same(spark):
+    passage = words(5, 60)
+    first, second = (1, f"{words(31, 40)} {passage} {words(61, 50)}", "a"), (2, f"{words(32, 40)} {passage} {words(62, 50)}", "a")
+    once, twice = ([r["text"] for r in substring_dedup.drop_shared_passages(table(spark, [first, *[second] * n])).where("doc_id = 2").collect()] for n in (1, 2))
+    assert len(once[0]) < len(second[1]) - len(passage) * 0.8 and twice == once * 2
+
+
+def test_shared_windows_are_gone_but_for_one_document(spark):
+    passages = [words(500 + i, 52 + i) for i in range(12)]
+    rng = random.Random(6)
+    rows = [(i, " ".join([words(700 + i, 30), *(f"{p} {words(900 + 20 * i + n, 9)}" for n, p in enumerate(rng.sample(passages, 3)))]), "a") for i in range(60)]
+
+    def windows(texts):
+        held = {}
+        for i, text in texts:
+            tokens = text.split()
+            for at in range(len(tokens) - 50):
+                held.setdefault(" ".join(tokens[at:at + 51]), set()).add(i)
+        return sum(len(ids) > 1 for ids in held.values())
+
+    left = [(r["doc_id"], r["text"]) for r in substring_dedup.drop_shared_passages(table(spark, rows)).collect()]
+    assert windows([r[:2] for r in rows]) > 50 and windows(left) == 0
+    own = {i: {w for w in t.split() if not any(w in p.split() for p in passages)} for i, t, _ in rows}
+    assert all(own[i] <= set(t.split()) for i, t in left)
+
+
+def test_spans_are_replaced_in_one_pass():
+    text = "漢" * 3 + "x" * 4_000_000
+    starts = np.arange(0, 4_000_000, 100)
+    began = time.process_time()
+    got = spans.replaced(text, starts, starts + 10, np.array(["#"] * len(starts), object))
+    assert got == ("#" + "x" * 90) * len(starts) + "xxx" and time.process_time() - began < 2
+    assert spans.replaced("abcdef", np.array([1, 2, 4]), np.array([3, 5, 5]), np.array(["-", "+", "*"], object)) == "a-f"
+
+
 @pytest.mark.parametrize("phrase", ["of ", "so on ", "one two three ", "incomprehensibilities incomprehensibilities a "])
 def test_runs_of_a_repeated_phrase_are_shared_passages(spark, phrase):
     def text(i, n):
@@ -167,6 +203,37 @@ def test_packing_respects_room_and_conflicts(spark):
     assert packing.pack(table(spark, [])).collect() == []
 
 
+def test_best_fit_equals_trying_every_bin():
+    rng = random.Random(12)
+    lengths = sorted((rng.randint(0, 100) for _ in range(1500)), reverse=True)
+    sources, groups = ([rng.choice([0, *(1 << n for n in range(30))]) for _ in lengths] for _ in range(2))
+    bins, want = [], []
+    for length, source, group in zip(lengths, sources, groups):
+        fits = [(room, b) for b, (room, s, g) in enumerate(bins) if room >= max(length, 1) and not s & source and not g & group]
+        b = min(fits)[1] if fits else len(bins)
+        if not fits:
+            bins.append((100, 0, 0))
+        room, s, g = bins[b]
+        bins[b] = (room - length, s | source, g | group)
+        want.append(b)
+    assert packing.best_fit(lengths, sources, groups, 100) == want
+
+
+def test_secret_candidates_equal_plain_rules():
+    rng = random.Random(13)
+    parts = ["password", "TOKEN", "api_key", "apikey", ":", "=", " ", '"', "'", "AKIA", "ABCD1234", "0123456789ab", "ffff", "Zz9+/", "\n", "é", "."]
+    rules = [
+        (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24),
+    ]
+    found = 0
+    for _ in range(6000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 25)))
+        want = sorted((m.start(), m.end(), kind) for kind, (p, g, least) in enumerate(rules) for m in re.finditer(p, text) if len(m[g]) >= least)
+        assert sorted((a, b, k) for a, b, k, _ in secret_scan.candidates(text) if k < 3) == want
+        found += len(want)
+    assert found > 1000
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     assert packing.best_fit([7, 6, 3, 3, 4], [1, 2, 1, 4, 0], [0] * 5, 10) == [0, 1, 1, 0, 2]
 

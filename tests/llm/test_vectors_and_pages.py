@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import io
+import random
+import re
 import zlib
 
 import numpy as np
@@ -52,6 +54,7 @@ def test_near_vectors_lose_no_link(spark, monkeypatch):
 
 def test_top_products_are_exact(spark, monkeypatch):
     monkeypatch.setattr(top_k, "DATA_BLOCK", 150)
+    monkeypatch.setattr(top_k, "CELL_ROWS", 100)
     monkeypatch.setattr(top_k, "QUERY_BLOCK", 20)
     monkeypatch.setattr(top_k, "LEAF", 16)
     rows = some_vectors()
@@ -64,6 +67,25 @@ def test_top_products_are_exact(spark, monkeypatch):
     assert top_k.top_products(vectors(spark, [])).collect() == []
 
 
+def test_cells_without_hope_are_not_searched(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "CELL_ROWS", 50)
+    monkeypatch.setattr(top_k, "DATA_BLOCK", 40)
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(20, 16))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    rows = [(i, (centres[i * 7 % 20 if i % 3 else 0] + rng.normal(size=16) * 0.01).tolist(), 1, "n", 1) for i in range(1500)]
+    asked, search_cells = [], top_k.search_cells
+    monkeypatch.setattr(top_k, "search_cells", lambda queries, *rest: asked.append(queries.count()) or search_cells(queries, *rest))
+    got = sorted(map(tuple, top_k.top_products(vectors(spark, rows)).collect()))
+    whole = np.floor(64 * np.array([r[1] for r in rows], np.float32).astype(float)).astype(int)
+    want = []
+    for q in range(0, 1500, 20):
+        best = sorted((-int(s), i) for i, s in enumerate(whole @ whole[q]) if i != q)[:20]
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    assert got == want
+    assert asked[0] == 75 and asked[1] < 75 * 20 / 4
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 200), (200, 200), (None, 3), (300, 300)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -74,13 +96,35 @@ def test_url_rules(spark):
     sites = [url_filter.site_rule(*r) for r in (("allow", "com/"), ("block", "shop.com/en"), ("block", "net/es/"))]
     urls = ["http://WWW.Shop.com/english", "https://shop.com/de?q=1", "http://ashop.com/en", "x://a.net/es/1", "x://a.net/ES/1", "http://a.org/casino", "http://com", "no address", "", None]
     pages = spark.createDataFrame([(i, u, "old", "j") for i, u in enumerate(urls)], "page_id long, url string, host string, judged string")
-    got = [tuple(r[c] for c in ("host", "path", "rule", "pattern", "verdict")) for r in url_filter.filter_urls(pages, sites).orderBy("page_id").collect()]
+    words = [url_filter.word_rule("block", "casino")]
+    got = [tuple(r[c] for c in ("host", "path", "rule", "pattern", "verdict")) for r in url_filter.filter_urls(pages, sites, words).orderBy("page_id").collect()]
     assert got == [
         ("www.shop.com", "/english", "shop.com/en", None, "block"), ("shop.com", "/de", "com/", None, "allow"), ("ashop.com", "/en", "com/", None, "allow"),
         ("a.net", "/es/1", "net/es/", None, "block"), ("a.net", "/ES/1", None, None, "allow"), ("a.org", "/casino", None, "casino", "block"),
         ("com", "", None, None, "allow"), *[("", "", None, None, "allow")] * 3,
     ]
-    assert url_filter.filter_urls(pages.limit(0), sites).collect() == []
+    assert url_filter.filter_urls(pages.limit(0), sites, words).collect() == []
+
+
+def test_many_rules_from_a_table_equal_trying_each_one(spark):
+    rng = random.Random(3)
+    names = ["".join(rng.choices("abcdef", k=3)) for _ in range(5000)]
+    rules = [(f"{n}-{i}", rng.choice(["allow", "block"]), rf"(?ai){n}[/.-]+{names[i - 1]}", [n, names[i - 1]] if i % 50 else None, i % 7 or None) for i, n in enumerate(names)]
+    table = spark.createDataFrame([*rules, rules[0], (None, "block", "a", None, 1)], "name string, verdict string, pattern string, words array<string>, weight int")
+    read = url_filter.read_rules(table)
+    assert len(read) == 5000
+    urls = [f"http://{rng.choice(names).upper()}.com/{names[i]}/{names[i - 1]}/x" for i in range(300)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    compiled = [(re.compile(r.pattern), r) for r in read]
+    want = []
+    for url in urls:
+        host, path = re.match("http://([^/]*)(.*)", url).groups()
+        # The words of a rule are whole ones.
+        held = set(re.findall("[a-z0-9]+", (host + path).lower()))
+        fits = [r for p, r in compiled if held.issuperset(r.words) and p.search(host.lower() + path)]
+        want.append(min(fits, key=lambda r: (-r.weight, r.verdict == "allow", r.name)).name if fits else None)
+    got = [r["pattern"] for r in url_filter.filter_urls(pages, [], read).orderBy("page_id").collect()]
+    assert got == want and sum(w is not None for w in want) > 100
 
 
 def test_archives_give_back_every_page(spark, scratch):
