@@ -88,6 +88,7 @@ JOBS = {
     "catch_up_maintenance": historian.catch_up_maintenance,
     "stream_silent_tags": streams.stream_silent_tags,
     "stream_open_conditions": streams.stream_open_conditions,
+    "stream_busiest_tags": streams.stream_busiest_tags,
 }
 
 

@@ -8,7 +8,7 @@ from plantlog.schemas import AS_OF, READINGS, column_names
 from plantlog.session import new_run_dir
 from plantlog.sources.store import read_readings
 from plantlog.sources.tables import read_table
-from plantlog.streaming import jobs, watch
+from plantlog.streaming import busiest, jobs, watch
 
 
 def _collect(spark: SparkSession, db: str) -> str:
@@ -58,3 +58,10 @@ def stream_open_conditions(spark: SparkSession, db: str) -> DataFrame:
     root = new_run_dir(spark, "stream-conditions")
     watch.open_conditions_stream(jobs.landed_table(spark, db, "alarms"), root, f"{root}/_checkpoint").query.awaitTermination()
     return watch.open_conditions(spark, root)
+
+
+def stream_busiest_tags(spark: SparkSession, db: str) -> DataFrame:
+    """The tags that sent most in each sliding hour, once all landed samples are processed."""
+    root = new_run_dir(spark, "stream-busiest")
+    busiest.busiest_tags_stream(jobs.landed_table(spark, db, "raw_samples"), root, f"{root}/_checkpoint").query.awaitTermination()
+    return busiest.busiest_tags(spark, root)
