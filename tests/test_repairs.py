@@ -13,6 +13,7 @@ from plantlog.operators import catalogue, reachability as reach_ops
 from plantlog.operators.latest import latest_per_node
 from plantlog.operators.series import out_of_range_readings
 from plantlog.plans import compaction, historian, reachability, registry, withdrawal
+from plantlog.sources.staging import stage
 from plantlog.sources.store import append_readings
 from plantlog.sources.tables import read_table
 
@@ -44,6 +45,36 @@ def test_large_catalogues_are_not_broadcast(spark):
         spark.conf.unset(BROADCAST_ROWS_SETTING)
 
 
+def _catalogue(spark, edits_of_a):
+    """Two nodes, edits made up for the test at every full minute, and samples at every half; one is delivered twice."""
+    def at(minutes):
+        return datetime(2024, 1, 1) + timedelta(minutes=minutes)
+
+    nodes = spark.createDataFrame([(1, 1, "a", "A0", True, 5), (2, 1, "b", "B", True, 5)], "id BIGINT, server_id BIGINT, node_id STRING, display_name STRING, is_monitored BOOLEAN, sampling_interval INT")
+    edits = [(i, 1, "a", f"A{i}", None, i if i % 9 == 0 else None, at(i)) for i in range(1, edits_of_a + 1)]
+    changes = spark.createDataFrame(edits, "change_seq BIGINT, server_id BIGINT, node_id STRING, display_name STRING, is_monitored BOOLEAN, sampling_interval INT, updated_at TIMESTAMP_NTZ")
+    rows = [(i, 1, "a", at(i + 0.5)) for i in range(edits_of_a + 1)] + [(900, 1, "b", at(3)), (900, 1, "b", at(3)), (901, 1, "a", None), (902, None, "a", at(3)), (903, 1, None, at(3))]
+    samples = spark.createDataFrame(rows, "seq BIGINT, server_id BIGINT, node_id STRING, collected_at TIMESTAMP_NTZ")
+    versions = stage(catalogue.catalogue_versions(nodes, changes), "test-versions")
+    spark.conf.set(BROADCAST_ROWS_SETTING, "0")
+    try:
+        return catalogue.samples_as_catalogued(samples, versions)
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_SETTING)
+
+
+@pytest.mark.parametrize("edits", [3, catalogue.MANY_VERSIONS + 5])
+def test_samples_meet_a_large_catalogue(spark, edits):
+    got = {r.seq: (r.catalogue_id, r.catalogue_name, r.sampling_interval) for r in _catalogue(spark, edits).collect()}
+    want = {i: (1, f"A{i}", i // 9 * 9 or 5) for i in range(edits + 1)}
+    assert got == want | {900: (2, "B", 5)} | {i: (None, None, None) for i in (901, 902, 903)}
+
+
+def test_samples_are_shuffled_once_to_a_large_catalogue(spark):
+    plan = _catalogue(spark, 3)._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in line for line in plan.splitlines()) <= 2  # samples, versions
+
+
 def _reading(i, node, hour, value="1", high=None):
     """A reading made up for the test."""
     return (i, node, node, value, "Double", datetime(2024, 1, 1) + timedelta(hours=hour), "Good", *[None] * 4, None, high)
