@@ -69,7 +69,9 @@ def daily_averages(readings: DataFrame, history: DataFrame, as_of: datetime | st
     A number holds until the tag's next one, or until ``as_of`` for the last;
     days without a reading get the number that still holds.  Each minute of a
     tag is summed up by itself, and only its summary is matched with the
-    next minute that has readings.
+    minutes before and after it that have readings.  Both sums follow the order
+    that the rows are in already, and days without a reading are added last,
+    so a task keeps no more than the rows it puts in order.
     """
     end = micros(ntz(as_of))
     rows = _numbers(readings, history).filter(F.col("timestamp") < ntz(as_of)).withColumn("at", micros(F.col("timestamp")))
@@ -81,35 +83,44 @@ def daily_averages(readings: DataFrame, history: DataFrame, as_of: datetime | st
         .agg(
             F.min("at").alias("first_at"),
             F.max(F.struct("at", "number")).alias("last"),
-            F.sum("held").alias("held"),
             # Weights are parts of a day, so sums of very large numbers stay finite.
             F.sum(F.col("number") * (F.col("held") / DAY_MICROS)).alias("area"),
             F.min("number").alias("low"),
             F.max("number").alias("high"),
         )
+        .select("node_id", slice_start(F.col("minute"), DAY_MICROS).alias("day"), "first_at", "last", "area", "low", "high")
     )
-    until = F.coalesce(F.lead("first_at").over(Window.partitionBy("node_id").orderBy("minute")), end)
-    first_day = slice_start(F.col("last.at"), DAY_MICROS)
-    last_day = slice_start(F.col("until") - 1, DAY_MICROS)
-    days = minutes.withColumn("until", until).withColumn("first_day", first_day)
-    days = days.withColumn("day", F.explode(F.sequence("first_day", last_day, F.lit(DAY_MICROS))))
-    tail = F.least(F.col("until"), F.col("day") + DAY_MICROS) - F.greatest("last.at", "day")
-    own_day = F.col("day") == F.col("first_day")
-    number = F.col("last.number")
-    pieces = days.select(
+    in_order = Window.partitionBy("node_id").orderBy("day", "first_at")
+    follows = minutes.withColumns({"before": F.lag("last").over(in_order), "next_at": F.lead("first_at").over(in_order)})
+    number, next_day = F.col("last.number"), F.col("day") + DAY_MICROS
+    tail = F.least(F.coalesce("next_at", end), next_day) - F.col("last.at")
+    # What an earlier day left holds until the first reading of this one.
+    carried = (F.col("before.at") < F.col("day")) & (F.col("first_at") > F.col("day"))
+    head = F.when(carried, F.col("first_at") - F.col("day")).otherwise(0)
+    carried_number = F.when(carried, F.col("before.number"))
+    pieces = follows.select(
         "node_id",
         "day",
-        (tail + F.when(own_day, F.col("held")).otherwise(0)).alias("held"),
-        (number * (tail / DAY_MICROS) + F.when(own_day, F.col("area")).otherwise(0.0)).alias("area"),
-        F.when(own_day, F.col("low")).otherwise(number).alias("low"),
-        F.when(own_day, F.col("high")).otherwise(number).alias("high"),
+        (F.col("last.at") - F.col("first_at") + tail + head).alias("held"),
+        (F.col("area") + number * (tail / DAY_MICROS) + F.coalesce(carried_number * (head / DAY_MICROS), F.lit(0.0))).alias("area"),
+        F.least("low", carried_number).alias("low"),
+        F.greatest("high", carried_number).alias("high"),
+        F.struct("last.at", "last.number", F.coalesce(slice_start(F.col("next_at"), DAY_MICROS), end).alias("until")).alias("last"),
     )
     total = pieces.groupBy("node_id", "day").agg(
-        F.sum("held").alias("held"), F.sum("area").alias("area"), F.min("low").alias("low"), F.max("high").alias("high")
+        F.sum("held").alias("held"), F.sum("area").alias("area"), F.min("low").alias("low"), F.max("high").alias("high"), F.max("last").alias("last")
     )
     # Rounding must not move an average out of the range of its numbers.
     average = F.least(F.greatest(F.col("area") / (F.col("held") / DAY_MICROS), "low"), "high")
-    return total.select("node_id", date_of_micros(F.col("day")).alias("day"), average.alias("average"), (F.col("held") / 1e6).alias("held_seconds"))
+    last_day = F.greatest(F.col("day"), slice_start(F.col("last.until") - 1, DAY_MICROS))
+    days = total.select("node_id", F.col("day").alias("read_on"), average.alias("average"), "held", "last", F.explode(F.sequence("day", last_day, F.lit(DAY_MICROS))).alias("day"))
+    own_day = F.col("day") == F.col("read_on")
+    return days.select(
+        "node_id",
+        date_of_micros(F.col("day")).alias("day"),
+        F.when(own_day, F.col("average")).otherwise(F.col("last.number")).alias("average"),
+        (F.when(own_day, F.col("held")).otherwise(F.least("last.until", F.col("day") + DAY_MICROS) - F.col("day")) / 1e6).alias("held_seconds"),
+    )
 
 
 def side_of_limits() -> Column:

@@ -56,6 +56,16 @@ def test_averages_weigh_values_by_the_time_they_hold(spark):
     }
 
 
+def test_days_without_a_reading_are_added_last(spark):
+    """They are many times the days with readings, so no aggregate may hold them; the last day ends at noon."""
+    rows = [(1, "a", _at(1, 12), "10", "Double"), (2, "a", _at(4), "20", "Double"), (3, "a", _at(4, 6), "40", "Double")]
+    frame = series.daily_averages(_readings(spark, rows), _readings(spark, [], "history"), _at(6, 12))
+    got = {r.day.day: (r.average, r.held_seconds) for r in frame.collect()}
+    assert got == {1: (10.0, 43200.0), 2: (10.0, 86400.0), 3: (10.0, 86400.0), 4: (35.0, 86400.0), 5: (40.0, 86400.0), 6: (40.0, 43200.0)}
+    above = frame._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+    assert "Aggregate" not in above
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_averages_match_sql(spark, scale):
     """Sums of doubles depend on their order in the last digits, so averages are compared relatively."""
