@@ -10,28 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlog.functions.joins import FEW_ROWS, by_size, few_rows
 from plantlog.schemas import OBJECTS_FOLDER
 from plantlog.sources.staging import stage
 
 NODE = ["server_id", "node_id"]
 
 
-def _below(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    """The distinct children of ``parents``."""
-    return edges.join(parents.select("server_id", F.col("node_id").alias("parent_id")), ["server_id", "parent_id"], "left_semi").select(*NODE).distinct()
+def _from(edges: DataFrame, parents: DataFrame, rows: int | None) -> DataFrame:
+    """The references that start at ``parents``."""
+    return edges.join(by_size(parents.select("server_id", F.col("node_id").alias("parent_id")), rows), ["server_id", "parent_id"], "left_semi")
+
+
+def _only(nodes: DataFrame, others: DataFrame, rows: int | None, how: str = "left_semi") -> DataFrame:
+    return nodes.join(by_size(others.select(*NODE), rows), NODE, how)
 
 
 def _spread(edges: DataFrame, first: DataFrame, within: DataFrame | None = None, but: DataFrame | None = None) -> DataFrame:
     """``first`` and all nodes below it, as far as they lie ``within`` one set and not in another."""
     found = level = stage(first, "spread")
-    while level.take(1):
-        reached = _below(edges, level).join(found, NODE, "left_anti")
+    rows = total = few_rows(level)
+    inside, outside = (None if nodes is None else few_rows(nodes) for nodes in (within, but))
+    while rows != 0:
+        reached = _only(_from(edges, level, rows).select(*NODE).distinct(), found, total, "left_anti")
         if within is not None:
-            reached = reached.join(within, NODE, "left_semi")
+            reached = _only(reached, within, inside)
         if but is not None:
-            reached = reached.join(but, NODE, "left_anti")
+            reached = _only(reached, but, outside, "left_anti")
         level = stage(reached, "spread")
         found = found.unionByName(level)
+        rows = few_rows(level)
+        total = None if rows is None or total is None or total + rows > FEW_ROWS else total + rows
     return stage(found, "spread")
 
 
@@ -45,20 +54,20 @@ def lost_nodes(reachable: DataFrame, edges: DataFrame, removed: DataFrame, start
 
     All frames have ``server_id`` and ``node_id``, references also ``parent_id``; there are no nulls.
     """
-    doubtful = _spread(edges, removed.select(*NODE).distinct().join(reachable, NODE, "left_semi"), within=reachable)
-    sure = _started(reachable.join(doubtful, NODE, "left_anti"), edges, start)
-    into = edges.join(doubtful, NODE, "left_semi")
-    led_to = into.join(sure.withColumnRenamed("node_id", "parent_id"), ["server_id", "parent_id"], "left_semi")
+    known = few_rows(reachable)
+    doubtful = _spread(edges, _only(removed.select(*NODE).distinct(), reachable, known), within=reachable)
+    rows = few_rows(doubtful)
+    sure = _started(_only(reachable, doubtful, rows, "left_anti"), edges, start)
+    led_to = _from(_only(edges, doubtful, rows), sure, None)
     kept = _spread(edges, led_to.select(*NODE).distinct(), within=doubtful)
-    return doubtful.join(kept, NODE, "left_anti")
+    return _only(doubtful, kept, few_rows(kept), "left_anti")
 
 
 def found_nodes(reachable: DataFrame, edges: DataFrame, added: DataFrame, start: str = OBJECTS_FOLDER) -> DataFrame:
     """Nodes that become reachable by ``added``, which ``edges`` already contains."""
-    known = _started(reachable, added, start)
-    led_to = added.join(known.withColumnRenamed("node_id", "parent_id"), ["server_id", "parent_id"], "left_semi")
-    known = _started(reachable, edges, start)
-    return _spread(edges, led_to.select(*NODE).distinct().join(known, NODE, "left_anti"), but=known)
+    led_to = _from(added, _started(reachable, added, start), None)
+    known = stage(_started(reachable, edges, start), "known")
+    return _spread(edges, _only(led_to.select(*NODE).distinct(), known, few_rows(known), "left_anti"), but=known)
 
 
 # DuckDB statement of the same rules, used to check the Spark plans.

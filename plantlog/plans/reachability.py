@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlog.functions.joins import by_size, few_rows
 from plantlog.operators import discovery, reachability
 from plantlog.operators.discovery import RESOLVE_NODE_IDS_SQL
 from plantlog.plans.discovery import resolved_edges
@@ -56,7 +57,8 @@ def update_reachable_nodes(spark: SparkSession, db: str) -> DataFrame:
     returned = edges.filter(first & (F.col("parent_id") == OBJECTS_FOLDER))
     add_references(left.unionByName(returned), returned, root)
     back = reachable_nodes(spark, root).withColumn("after_return", F.lit(True))
-    both = before.join(removal, reachability.NODE, "left").join(back, reachability.NODE, "left")
+    rows = few_rows(before)  # the later lists are parts of it
+    both = before.join(by_size(removal, rows), reachability.NODE, "left").join(by_size(back, rows), reachability.NODE, "left")
     return both.select(*reachability.NODE, *[F.coalesce(c, F.lit(False)).alias(c) for c in ("after_removal", "after_return")])
 
 

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlog.functions.joins import by_size, few_rows
 from plantlog.sources.staging import stage
 
 BUCKETS = 64
@@ -45,6 +46,6 @@ def publish(changed: DataFrame, path: str, schema: str, keys: Sequence[str]) ->
         return
     current = published(changed.sparkSession, path, schema, buckets)
     own = changed.select(F.struct(*keys).alias("_key")).distinct()
-    kept = current.join(own, F.struct(*keys) == F.col("_key"), "left_anti")
+    kept = current.join(by_size(own, few_rows(changed)), F.struct(*keys) == F.col("_key"), "left_anti")
     merged = stage(kept.unionByName(with_bucket(changed, keys)), "published")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)

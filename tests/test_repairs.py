@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, rows_of_spark, sf_dir
 from plantlog import schemas
+from plantlog.functions import joins
 from plantlog.functions.joins import BROADCAST_ROWS_SETTING
 from plantlog.operators import catalogue, reachability as reach_ops
 from plantlog.operators.latest import latest_per_node
@@ -45,6 +46,22 @@ def test_large_catalogues_are_not_broadcast(spark):
         spark.conf.unset(BROADCAST_ROWS_SETTING)
 
 
+def test_long_node_lists_do_not_pass_through_the_driver(spark, monkeypatch):
+    """Only right sides of few rows are broadcast, whatever Spark makes of their files; without any the walk finds the same."""
+    def plan(rows):
+        right = stage(spark.range(rows), "test-nodes")
+        return spark.range(5).join(joins.by_size(right, joins.few_rows(right)), "id", "left_semi")._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastExchange" in plan(joins.FEW_ROWS) and "BroadcastExchange" not in plan(joins.FEW_ROWS + 1)
+    monkeypatch.setattr(joins, "FEW_ROWS", 0)
+    edges = spark.createDataFrame([(1, "i=85", "a"), (1, "a", "b"), (1, "b", "a"), (1, "x", "y")], "server_id BIGINT, parent_id STRING, node_id STRING")
+    nodes = spark.createDataFrame([(1, "a"), (1, "b")], "server_id BIGINT, node_id STRING")
+    lost = reach_ops.lost_nodes(nodes, edges.filter("parent_id <> 'i=85'"), edges.filter("parent_id = 'i=85'"))
+    assert sorted(r.node_id for r in lost.collect()) == ["a", "b"]
+    found = reach_ops.found_nodes(nodes.limit(0), edges, edges.filter("parent_id = 'i=85'"))
+    assert sorted(r.node_id for r in found.collect()) == ["a", "b"]
+
+
 def _catalogue(spark, edits_of_a):
     """Two nodes, edits made up for the test at every full minute, and samples at every half; one is delivered twice."""
     def at(minutes):
