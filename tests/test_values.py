@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from plantlog.functions import values
 from plantlog.functions.values import double_text
 
 
@@ -47,3 +48,12 @@ def test_fixed_renderings(spark):
     df = spark.createDataFrame(rows, "v DOUBLE, want STRING")
     for r in df.select(double_text(F.col("v")).alias("t"), "want").collect():
         assert r.t == r.want
+
+
+def test_usual_values_skip_the_search_for_digits(spark):
+    """Values with at most 16 digits between 0.001 and ten million only lose trailing zeros; the rest is searched for as before."""
+    usual = [100.0, 25.5, 0.001, 0.002, 0.0120, 62.404, 9999999.0, 9999999.999, 62.40399932861328, 1234567.125]
+    others = [1e7, 9.99e-4, 0.1 + 0.2, 1e-5, 2.0**60]
+    df = spark.createDataFrame([(v, v in usual) for v in usual + others], "v DOUBLE, usual BOOLEAN")
+    for r in df.select("v", "usual", values.is_usual(F.col("v")).alias("found"), double_text(-F.col("v")).alias("t")).collect():
+        assert (r.found, r.t) == (r.usual, "-" + _shortest_plain(r.v)), r.v
