@@ -133,10 +133,10 @@ def maintain_in_place(
         moved += write_history(rows, root, highest=first + max(r["high"] for r in spans) - min(r["low"] for r in spans))
     top = highest_id(spark, root, "readings", but=job)
     audit = lifecycle.audit_row(spark.createDataFrame([(deleted, top)], "deleted BIGINT, top BIGINT"), as_of)
-    append_readings(audit, root, job, top + 1)
-    for operation, count in (("purge", deleted), ("archive", moved)):
-        logged = {"operation": F.lit(operation), "row_count": F.lit(count).cast("long"), "as_of": ntz(as_of), "job": F.lit(job)}
-        versions.write_note(spark, root, "maintenance_log", **logged)
+    append_readings(audit, root, job, top + 1, True)
+    counts = F.create_map(F.lit("purge"), F.lit(deleted).cast("long"), F.lit("archive"), F.lit(moved).cast("long"))
+    logged = spark.range(0, 1, 1, 1).select(F.explode(counts).alias("operation", "row_count"), ntz(as_of).alias("as_of"), F.lit(job).alias("job"))
+    logged.write.mode("append").parquet(f"{root}/maintenance_log.parquet")
     stay = touched.filter(F.col("reading_date") == F.lit(last_day)).filter(~lifecycle.older_than(leave_before))
     part_of_day = leave_before.time() != time.min
     replace_days(spark, [r["reading_date"] for r in spans] or [last_day], stay if part_of_day else None, root, job)

@@ -71,6 +71,18 @@ def test_maintenance_in_place(spark, scratch):
     assert sorted(r.timestamp.day for r in read_table(spark, scratch, "history").collect()) == [9, 10, 24]
 
 
+def test_a_night_takes_few_spark_jobs(spark, scratch):
+    """Most of a night's time is the start of its jobs, whatever the size of the table."""
+    _stored(spark, scratch, [datetime(2024, 1, d, 12) for d in range(20, 31)])
+    maintenance.maintain_in_place(spark, scratch, AS_OF)
+    spark.sparkContext.setJobGroup("one-night", "one night")
+    try:
+        assert maintenance.maintain_in_place(spark, scratch, AS_OF + timedelta(days=1)) == (0, 1)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one-night")) <= 30
+
+
 def test_scans_skip_the_days_that_left(spark, scratch):
     days = [datetime(2024, 1, d, 12) for d in range(2, 31)]
     _stored(spark, scratch, days)
